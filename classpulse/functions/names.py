@@ -31,19 +31,28 @@ def normalize_meeting_name(c: Column) -> Column:
     return out
 
 
-def first_rule_match(text: Column, rules: list[tuple[str, str]]) -> Column:
-    """Value of the first rule whose lower-cased pattern occurs in lower(text).
+def first_rule_match(lowered: Column, rules: list[tuple[str, str]]) -> Column:
+    """Value of the first rule whose lower-cased pattern occurs in ``lowered``.
 
-    ``rules`` is the ordered ``(pattern, value)`` list of one rule set; it is
-    inlined as a constant array, so matching stays a per-row expression with
-    no join. Returns null when no rule matches.
+    ``lowered`` must already be lower-cased (and should be a column
+    reference, so it is computed once). ``rules`` is the ordered
+    ``(pattern, value)`` list of one rule set, inlined as one CASE chain of
+    substring tests, so matching needs no join. Null when nothing matches.
     """
     if not rules:
         return F.lit(None).cast("string")
-    arr = F.array(*[F.struct(F.lower(F.lit(p)).alias("p"), F.lit(v).alias("v")) for p, v in rules])
-    lowered = F.lower(text)
-    hits = F.filter(arr, lambda r: F.instr(lowered, r["p"]) > 0)
-    return F.get(hits, 0)["v"]
+
+    def chain(x: Column) -> Column:
+        out = None
+        for pattern, value in rules:
+            cond = F.instr(x, F.lower(F.lit(pattern))) > 0
+            out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+        return out
+
+    # The chain runs inside a one-element transform: hundreds of branches
+    # would overflow a generated Java method, while the interpreted lambda
+    # evaluates them with no per-row allocation.
+    return F.get(F.transform(F.array(lowered), chain), 0)
 
 
 def track_of(course: Column) -> Column:

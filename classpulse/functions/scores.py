@@ -62,3 +62,24 @@ def fill_pct(c: Column) -> Column:
 def grade_label(c: Column) -> Column:
     """A grade as a decimal with at least one fractional digit, then ``/5``."""
     return F.concat(c.cast("string"), F.lit("/5"))
+
+
+def round_exact(c: Column, decimals: int = 2) -> Column:
+    """Round to the decimal value nearest the exact binary x, exact ties to even.
+
+    ``x * 10^d`` is computed together with its exact rounding error
+    (Dekker's two-product with a Veltkamp split), so a product that lands on
+    .5 only because of rounding is pushed to the side the exact value lies
+    on; true ties go to even through ``rint``.
+    """
+    scale = float(10 ** decimals)
+    p = c * F.lit(scale)
+    big = c * F.lit(134217729.0)
+    hi = big - (big - c)
+    lo = c - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    on_half = (p - F.floor(p)) == F.lit(0.5)
+    r = F.when(on_half & (err > 0), F.ceil(p).cast("double")) \
+        .when(on_half & (err < 0), F.floor(p).cast("double")) \
+        .otherwise(F.rint(p))
+    return r / F.lit(scale) + F.lit(0.0)

@@ -93,23 +93,25 @@ def canonical_courses(names: DataFrame, book: RuleBook, name_col: str = "meeting
     title stands; track and level are read from the course.
     """
     distinct = names.select(F.coalesce(F.col(name_col), F.lit(MISSING)).alias("meeting_name")).distinct()
-    normalised = normalize_meeting_name(F.col("meeting_name"))
-    with_course = distinct.withColumn(
-        "course", F.coalesce(first_rule_match(normalised, book.courses), normalised))
+    normalised = distinct.withColumn("_normalised", normalize_meeting_name(F.col("meeting_name"))) \
+        .withColumn("_lc", F.lower(F.col("_normalised")))
+    with_course = normalised.withColumn(
+        "course", F.coalesce(first_rule_match(F.col("_lc"), book.courses), F.col("_normalised")))
     return with_course.select("meeting_name", "course", track_of(F.col("course")).alias("track"),
                               level_of(F.col("course")).alias("level"))
 
 
-def role_of(instructor: Column, book: RuleBook) -> Column:
-    """Role from the first role rule contained in the address, else unknown."""
-    return F.coalesce(first_rule_match(instructor, book.roles), F.lit(UNKNOWN_ROLE))
+def role_of(lowered: Column, book: RuleBook) -> Column:
+    """Role from the first role rule contained in the lower-cased address, else unknown."""
+    return F.coalesce(first_rule_match(lowered, book.roles), F.lit(UNKNOWN_ROLE))
 
 
 def instructor_roles(raw: DataFrame, book: RuleBook, raw_col: str = "meeting_animator") -> DataFrame:
     """Normalised address, role and display name of every distinct raw instructor text."""
     distinct = raw.select(F.coalesce(F.col(raw_col), F.lit(MISSING)).alias("raw_instructor")).distinct()
-    normalised = distinct.withColumn("instructor", book.apply_aliases(F.col("raw_instructor")))
-    return normalised.select("raw_instructor", "instructor", role_of(F.col("instructor"), book).alias("role"),
+    normalised = distinct.withColumn("instructor", book.apply_aliases(F.col("raw_instructor"))) \
+        .withColumn("_lc", F.lower(F.col("instructor")))
+    return normalised.select("raw_instructor", "instructor", role_of(F.col("_lc"), book).alias("role"),
                              display_name(F.col("instructor")).alias("display_name"))
 
 
@@ -165,8 +167,14 @@ def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list
         "started_at", parse_decimal(F.col("ig_text")).alias("instructor_grade"),
         parse_decimal(F.col("ct_text")).alias("content_grade"), "comment",
     )
-    courses = canonical_courses(typed.select("meeting_name"), book).select("meeting_name", "course", "track")
-    roles = typed.select("instructor").distinct().select("instructor", role_of(F.col("instructor"), book).alias("role"))
+    # The lookups are built from the distinct titles and addresses of the
+    # lines (single-column scans with map-side distinct), not from the
+    # aggregate, so the heavy grouping is computed once; AQE broadcasts them
+    # when they are small and falls back to a shuffle join when not.
+    courses = canonical_courses(t.select("meeting_name"), book).select("meeting_name", "course", "track")
+    addresses = t.select(book.apply_aliases(F.coalesce(F.col("meeting_animator"), F.lit(MISSING))).alias("instructor"))
+    roles = addresses.distinct().withColumn("_lc", F.lower(F.col("instructor"))) \
+        .select("instructor", role_of(F.col("_lc"), book).alias("role"))
     return typed.join(courses, "meeting_name", "left").join(roles, "instructor", "left").select(*RESPONSE_COLUMNS)
 
 

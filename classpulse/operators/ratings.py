@@ -188,7 +188,7 @@ def eligible(df: DataFrame, key: str, min_sessions: int) -> DataFrame:
     per_session = df.select(key, "meeting_id").distinct()
     keys = per_session.groupBy(key).agg(F.count(F.lit(1)).alias("sessions")) \
         .where(F.col("sessions") >= min_sessions).select(key)
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_semi").select(*df.columns)
 
 
 def eligible_instructors(df, min_sessions=INSTRUCTOR_MIN_SESSIONS):

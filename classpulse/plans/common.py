@@ -1,13 +1,42 @@
-"""Shared inputs of the jobs: landed lines, rule sets and clean responses."""
+"""Shared inputs of the jobs: landed lines, rule sets and clean responses.
+
+Clean responses are the input of every rating, wall, comment and digest
+job. Like the stored response snapshot of the feedback application, they
+are materialised once per data root and session as a Parquet table in the
+session's shared checkpoint folder, and later jobs scan that table (with
+column pruning and filter pushdown) instead of re-deriving it from the raw
+lines. The snapshot is keyed by the size and modification time of the
+input tables, so new landed data produces a new snapshot.
+"""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.operators.ingest import build_responses, clean_responses
+from classpulse.session import checkpoint_root, table_path
 from classpulse.sources.rules import RuleBook, load_rules
 from classpulse.sources.tables import read_table
 
+_BOOKS: dict[tuple, RuleBook] = {}
+_SNAPSHOTS: dict[tuple, str] = {}
+
+
+def _stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """Size and modification time of landed tables, read through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        parts.append((name, fs.getContentSummary(path).getLength(), status.getModificationTime()))
+    return (spark.sparkContext.applicationId, root, tuple(parts))
+
 
 def survey_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "survey_answers")
@@ -18,7 +47,10 @@ def rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_book(spark: SparkSession, root: str) -> RuleBook:
-    return RuleBook.from_rules(rules(spark, root))
+    key = _stamp(spark, root, ["rule_files"])
+    if key not in _BOOKS:
+        _BOOKS[key] = RuleBook.from_rules(rules(spark, root))
+    return _BOOKS[key]
 
 
 def responses(spark: SparkSession, root: str, families: list[str] | None = None) -> DataFrame:
@@ -31,5 +63,11 @@ def responses(spark: SparkSession, root: str, families: list[str] | None = None)
 
 def clean(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
     """Clean responses of both families: the input of every rating query."""
-    book = rule_book(spark, root)
-    return clean_responses(build_responses(survey_lines(spark, root), book), book, lang)
+    key = _stamp(spark, root, ["survey_answers", "rule_files"]) + (lang,)
+    if key not in _SNAPSHOTS:
+        book = rule_book(spark, root)
+        built = clean_responses(build_responses(survey_lines(spark, root), book), book, lang)
+        path = os.path.join(checkpoint_root(spark), "snapshots", f"clean-{uuid.uuid4().hex}")
+        built.write.parquet(path)
+        _SNAPSHOTS[key] = path
+    return spark.read.parquet(_SNAPSHOTS[key])

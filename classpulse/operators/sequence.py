@@ -46,3 +46,23 @@ def bucketed_positions(df: DataFrame, group: list[str], bucket: Column, order: l
     joined = local.join(offsets, keys, "inner")
     return joined.withColumn(name, (F.col(tmp_off) + F.col(tmp_local)).cast("bigint")) \
         .drop(tmp_b, tmp_local, tmp_off)
+
+
+def running_count(df: DataFrame, flag: Column, bucket: Column, order: list[Column], name: str,
+                  inclusive: bool = False) -> DataFrame:
+    """Number of earlier rows (in ``order``) where ``flag`` holds, over the whole frame.
+
+    Rows are counted in coarse, order-compatible buckets: a running count
+    within each bucket plus the flagged totals of all earlier buckets, so
+    the ordered scan never needs a single task holding every row.
+    """
+    tmp_b, tmp_f, tmp_local, tmp_tot, tmp_off = "_rc_bucket", "_rc_flag", "_rc_local", "_rc_total", "_rc_offset"
+    tagged = df.withColumn(tmp_b, bucket).withColumn(tmp_f, F.when(flag, 1).otherwise(0))
+    frame = Window.partitionBy(tmp_b).orderBy(*order)
+    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = tagged.withColumn(tmp_local, F.coalesce(F.sum(tmp_f).over(frame), F.lit(0)))
+    totals = tagged.groupBy(tmp_b).agg(F.sum(tmp_f).alias(tmp_tot))
+    offsets = totals.withColumn(tmp_off, F.coalesce(
+        F.sum(tmp_tot).over(Window.orderBy(tmp_b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop(tmp_tot)
+    return local.join(offsets, tmp_b).withColumn(name, (F.col(tmp_off) + F.col(tmp_local)).cast("bigint")) \
+        .drop(tmp_b, tmp_f, tmp_local, tmp_off)

@@ -25,7 +25,7 @@ _BOOKS: dict[tuple, RuleBook] = {}
 _SNAPSHOTS: dict[tuple, str] = {}
 
 
-def _stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
+def stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
     """Size and modification time of landed tables, read through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -47,7 +47,7 @@ def rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_book(spark: SparkSession, root: str) -> RuleBook:
-    key = _stamp(spark, root, ["rule_files"])
+    key = stamp(spark, root, ["rule_files"])
     if key not in _BOOKS:
         _BOOKS[key] = RuleBook.from_rules(rules(spark, root))
     return _BOOKS[key]
@@ -63,7 +63,7 @@ def responses(spark: SparkSession, root: str, families: list[str] | None = None)
 
 def clean(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
     """Clean responses of both families: the input of every rating query."""
-    key = _stamp(spark, root, ["survey_answers", "rule_files"]) + (lang,)
+    key = stamp(spark, root, ["survey_answers", "rule_files"]) + (lang,)
     if key not in _SNAPSHOTS:
         book = rule_book(spark, root)
         built = clean_responses(build_responses(survey_lines(spark, root), book), book, lang)

@@ -107,3 +107,9 @@ def exercise_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def approx_module_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     p = pool(spark, root)
     return C.approx_module_time_quantiles(p.last(p.observations))
+
+
+def module_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from classpulse.operators.learning import module_time_forecast as forecast
+    p = pool(spark, root)
+    return forecast(p.last(p.observations), p.module_report())

@@ -126,3 +126,8 @@ def grade_band_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_instructor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ratings.approx_instructor_sessions(clean(spark, root))
+
+
+def low_grade_comment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from classpulse.operators.learning import low_grade_comment_classifier as classify
+    return classify(clean(spark, root))

@@ -50,13 +50,19 @@ class LessonInputs:
 
     @classmethod
     def from_landed(cls, lesson_payloads: DataFrame, cohort_rosters: DataFrame) -> "LessonInputs":
-        status, flat = P.lesson_outcomes(lesson_payloads)
-        cid = F.try_variant_get(F.col("s"), "$['sprint_cohort_id']", "bigint")
-        sprint_cohorts = status.where(F.col("status") == "ok") \
-            .select("fetch_id", F.explode("sprints").alias("s")) \
-            .select("fetch_id", cid.alias("cohort_id")) \
+        parsed = P.parse_lessons(lesson_payloads)
+        modules = P.flatten_modules(parsed.where(F.col("status") == "ok"))
+        return cls.from_parsed(P.sprint_cohort_ids(parsed), modules, cohort_rosters)
+
+    @classmethod
+    def from_parsed(cls, payloads: DataFrame, modules: DataFrame, cohort_rosters: DataFrame) -> "LessonInputs":
+        """From per-payload rows (with ``sprint_cohorts``) and all module rows with their ``bad`` flag."""
+        status, flat = P.outcomes_from(payloads.drop("sprint_cohorts"), modules)
+        ok = status.where(F.col("status") == "ok").select("fetch_id")
+        sprint_cohorts = payloads.join(ok, "fetch_id", "left_semi") \
+            .select("fetch_id", F.explode("sprint_cohorts").alias("cohort_id")) \
             .where(F.col("cohort_id").isNotNull() & (F.col("cohort_id") != 0)).distinct()
-        return cls(status.drop("sprints"), flat, sprint_cohorts, P.roster_members(cohort_rosters),
+        return cls(status, flat, sprint_cohorts, P.roster_members(cohort_rosters),
                    P.registrable_cohorts(cohort_rosters))
 
     def chosen_payloads(self) -> DataFrame:

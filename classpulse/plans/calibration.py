@@ -20,12 +20,21 @@ _POOLS: dict[tuple, str] = {}
 
 
 def lesson_inputs(spark: SparkSession, root: str) -> C.LessonInputs:
-    """Parsed payloads and rosters, materialised once per data root as Parquet in the shared folder."""
+    """Parsed payloads and rosters, materialised once per data root as Parquet in the shared folder.
+
+    The payload JSON is parsed in two passes only: one writes every module
+    row (with its bad-duration flag), one the per-payload status and sprint
+    cohorts; everything else is derived from those stored tables.
+    """
     key = stamp(spark, root, ["lesson_payloads", "cohort_rosters"])
     if key not in _INPUTS:
-        derived = C.LessonInputs.from_landed(read_table(spark, root, "lesson_payloads"),
-                                             read_table(spark, root, "cohort_rosters"))
         base = os.path.join(checkpoint_root(spark), "snapshots", f"lessons-{uuid.uuid4().hex}")
+        parsed = P.parse_lessons(read_table(spark, root, "lesson_payloads"))
+        P.flatten_modules(parsed.where(F.col("status") == "ok")).write.parquet(os.path.join(base, "modules"))
+        P.sprint_cohort_ids(parsed).write.parquet(os.path.join(base, "payloads"))
+        derived = C.LessonInputs.from_parsed(spark.read.parquet(os.path.join(base, "payloads")),
+                                             spark.read.parquet(os.path.join(base, "modules")),
+                                             read_table(spark, root, "cohort_rosters"))
         for name in PARTS:
             getattr(derived, name).write.parquet(os.path.join(base, name))
         _INPUTS[key] = base
@@ -48,11 +57,13 @@ def pool(spark: SparkSession, root: str) -> C.Pool:
 
 
 def flatten_lessons(spark: SparkSession, root: str) -> DataFrame:
-    return P.flatten_lessons(read_table(spark, root, "lesson_payloads"))
+    return lesson_inputs(spark, root).flat
 
 
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return P.rejected_payloads(read_table(spark, root, "lesson_payloads"))
+    status = lesson_inputs(spark, root).status
+    return status.where(F.col("status").isin("unparseable", "bad_exercise_duration")).select(
+        "fetch_id", "user_id", "fetched_at", F.col("status").alias("reason"))
 
 
 def roster_members(spark: SparkSession, root: str) -> DataFrame:

@@ -137,29 +137,31 @@ def flatten_modules(parsed: DataFrame) -> DataFrame:
 
 
 def lesson_outcomes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-payload status with reason, flattened module rows of accepted payloads)."""
+    """(per-payload status with reason and sprints, flattened module rows of accepted payloads)."""
     parsed = parse_lessons(payloads)
-    flat = flatten_modules(parsed.where(F.col("status") == "ok"))
-    bad = flat.where("bad").select("fetch_id").distinct().withColumn("bad_duration", F.lit(True))
+    return outcomes_from(parsed, flatten_modules(parsed.where(F.col("status") == "ok")))
+
+
+def outcomes_from(parsed: DataFrame, modules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Final payload status and accepted module rows from parsed payloads and all their module rows.
+
+    A payload with an exercise whose duration is present but not a number
+    is rejected as a whole, so none of its modules is kept.
+    """
+    bad = modules.where("bad").select("fetch_id").distinct().withColumn("bad_duration", F.lit(True))
     status = parsed.join(bad, "fetch_id", "left").select(
-        "fetch_id", "user_id", "fetched_at", "sprints",
+        "fetch_id", "user_id", "fetched_at", *[c for c in parsed.columns if c == "sprints"],
         F.when(F.col("status") == "unparseable", F.lit("unparseable"))
         .when(F.col("bad_duration"), F.lit("bad_exercise_duration"))
         .otherwise(F.col("status")).alias("status"))
-    good = flat.join(bad, "fetch_id", "left_anti").select(*FLAT_COLUMNS)
+    good = modules.join(bad, "fetch_id", "left_anti").select(*FLAT_COLUMNS)
     return status, good
 
 
-def flatten_lessons(payloads: DataFrame) -> DataFrame:
-    """One row per module entry of every accepted lesson payload."""
-    return lesson_outcomes(payloads)[1]
-
-
-def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads that cannot be flattened, with the reason."""
-    status, _ = lesson_outcomes(payloads)
-    return status.where(F.col("status").isin("unparseable", "bad_exercise_duration")).select(
-        "fetch_id", "user_id", "fetched_at", F.col("status").alias("reason"))
+def sprint_cohort_ids(parsed: DataFrame) -> DataFrame:
+    """Parsed payloads with the array of their sprints' cohort ids instead of the sprints."""
+    ids = F.transform("sprints", lambda s: F.try_variant_get(s, "$['sprint_cohort_id']", "bigint"))
+    return parsed.select("fetch_id", "user_id", "fetched_at", "status", ids.alias("sprint_cohorts"))
 
 
 def roster_lists(rosters: DataFrame) -> DataFrame:

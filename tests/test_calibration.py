@@ -7,7 +7,7 @@ import pytest
 from classpulse.plans import calibration as plans
 from classpulse.sources.tables import read_table
 from conftest import data_root
-from replay_reference import module_report, replay
+from sequential_replay import module_report, replay
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 

@@ -11,7 +11,7 @@ from registry import plan
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     root = data_root(folder)
     expected = rows_of_duck(duck(root), sql_text(name))
     actual = rows_of_spark(plan(name)(spark, root))

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.functions.scores import round1
-from classpulse.operators.sequence import rank_rows, running_count
+from classpulse.operators.sequence import bucketed_positions, rank_rows, running_count
 from classpulse.sources import payloads as P
 
 VALID_TIME_MINUTES = 5
 RECALIBRATION_PCT = 30
 BAND_PCT = 15
+# Learner ids per numbering range when positions within a request are assigned.
+ID_RANGE_BITS = 16
 POOL_COLUMNS = ["generation", "request_id", "learner_pos", "user_id", "is_seed", "sprint_pos", "module_pos",
                 "module_id", "module_name", "user_time_spent", "module_duration", "recommended_minutes",
                 "exercises"]
@@ -133,9 +135,11 @@ def listings(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
     rows = expand_requests(requests, inputs)
     per_learner = rows.groupBy("request_id", "generation", "order", "user_id").agg(
         F.max("is_seed").alias("is_seed"))
-    # The seed comes first; the other learners follow in ascending id.
-    ranked = rank_rows(per_learner, [F.col("is_seed").desc(), F.col("user_id").asc()], group=["request_id"],
-                       name="learner_pos")
+    # The seed comes first; the other learners follow in ascending id. A
+    # cohort can be very large, so positions are numbered per id range.
+    bucket = F.when(F.col("is_seed"), F.lit(-(2 ** 63))).otherwise(F.shiftright(F.col("user_id"), ID_RANGE_BITS))
+    ranked = bucketed_positions(per_learner, ["request_id"], bucket,
+                                [F.col("is_seed").desc(), F.col("user_id").asc()], name="learner_pos")
     return ranked.withColumn("learner_pos", F.col("learner_pos") - 1)
 
 

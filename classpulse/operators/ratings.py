@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions.dates import DEFAULT_AS_OF, short_label, since
 from classpulse.functions.scores import round2
-from classpulse.functions.text import word_count
+from classpulse.functions.text import strip_ws, word_count
 from classpulse.operators.sequence import rank_rows
 
 RECENT_DAYS = 30
@@ -229,7 +229,7 @@ def course_profiles(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def instructor_directory(df: DataFrame, q: str = "", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct trimmed (role, name) pairs with an active flag, per-role counts and a name search."""
-    pairs = df.select(F.trim(F.col("role")).alias("role"), F.trim(F.col("instructor")).alias("name")) \
+    pairs = df.select(strip_ws(F.col("role")).alias("role"), strip_ws(F.col("instructor")).alias("name")) \
         .where((F.col("role") != "") & (F.col("name") != "")).distinct()
     needle = (q or "").strip().lower()
     if needle:

@@ -2,9 +2,9 @@
 
 Clean responses are the input of every rating, wall, comment and digest
 job. Like a stored response snapshot, they are materialised once per data
-root and session as a Parquet table in the session's shared checkpoint folder, and later jobs scan that table (with
-column pruning and filter pushdown) instead of re-deriving it from the raw
-lines. The snapshot is keyed by the size and modification time of the
+root and session as a Parquet table in the session's shared checkpoint
+folder, and later jobs scan that table (with column pruning and filter
+pushdown) instead of re-deriving it from the raw lines. The snapshot is keyed by the size and modification time of the
 input tables, so new landed data produces a new snapshot.
 """
 

@@ -26,8 +26,10 @@ def course_catalog(df: DataFrame, rules: DataFrame) -> DataFrame:
     bridge = rules.where(F.col("rule_set") == "departments") \
         .select(F.col("pattern").alias("course"), F.col("value").alias("department")).distinct()
     flagged = means.join(official, "course", "left").withColumn("official", F.coalesce("official", F.lit(False)))
-    with_dept = flagged.join(bridge, "course", "left").withColumn(
-        "department", F.when(F.col("official"), F.coalesce(F.col("department"), F.lit(UNASSIGNED))))
+    listed = flagged.where("official").join(bridge, "course", "left") \
+        .withColumn("department", F.coalesce(F.col("department"), F.lit(UNASSIGNED)))
+    apart = flagged.where(~F.col("official")).withColumn("department", F.lit(None).cast("string"))
+    with_dept = listed.unionByName(apart)
     dept_order = F.when(F.col("department").isNull(), 2).when(F.col("department") == UNASSIGNED, 1).otherwise(0)
     ranked = rank_rows(with_dept, [dept_order, F.col("department").asc(), F.col("mean").desc(), F.col("course").asc()])
     return ranked.select("department", "course", "official", "mean", "position")

@@ -17,7 +17,10 @@ def sql_text(name: str) -> str:
     """Full statement for ``name``: the shared responses CTEs, then the query."""
     prefix = (HERE / "responses.sql").read_text()
     body = (HERE / f"{name}.sql").read_text()
-    return prefix.rstrip().rstrip(",") + ",\n" + body
+    head = prefix.rstrip().rstrip(",")
+    if body.lstrip().upper().startswith("SELECT"):
+        return head + "\n" + body
+    return head + ",\n" + body
 
 
 def available() -> list[str]:

@@ -137,4 +137,4 @@ clean AS (
          meeting_name, meeting_id, started_at, instructor_grade, content_grade, comment, course, track, role
   FROM responses
   WHERE instructor_grade IS NOT NULL AND content_grade IS NOT NULL
-),
+)

@@ -31,9 +31,18 @@ def is_day_first(c: Column) -> Column:
     return c.rlike(DAY_FIRST)
 
 
+DAY_FIRST_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+
+
 def parse_day_first(c: Column) -> Column:
-    """Day-first d/M/yyyy H:m text as a wall-clock timestamp; null otherwise."""
-    parsed = F.try_to_timestamp(c, F.lit("d/M/yyyy H:m")).cast("timestamp_ntz")
+    """Day-first d/M/yyyy H:m text as a wall-clock timestamp; null otherwise.
+
+    The fields are assembled directly into a TIMESTAMP_NTZ, so the result
+    never depends on the session time zone; impossible dates give null.
+    """
+    part = lambda i: F.regexp_extract(c, DAY_FIRST_PARTS, i).cast("int")
+    parsed = F.try_make_timestamp_ntz(years=part(3), months=part(2), days=part(1), hours=part(4), mins=part(5),
+                                      secs=F.lit(0))
     return F.when(is_day_first(c), parsed)
 
 

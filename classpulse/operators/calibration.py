@@ -53,7 +53,7 @@ class LessonInputs:
     @classmethod
     def from_landed(cls, lesson_payloads: DataFrame, cohort_rosters: DataFrame) -> "LessonInputs":
         parsed = P.parse_lessons(lesson_payloads)
-        modules = P.flatten_modules(parsed.where(F.col("status") == "ok"))
+        modules = P.flatten_modules(parsed)
         return cls.from_parsed(P.sprint_cohort_ids(parsed), modules, cohort_rosters)
 
     @classmethod

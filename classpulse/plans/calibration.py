@@ -30,7 +30,7 @@ def lesson_inputs(spark: SparkSession, root: str) -> C.LessonInputs:
     if key not in _INPUTS:
         base = os.path.join(checkpoint_root(spark), "snapshots", f"lessons-{uuid.uuid4().hex}")
         parsed = P.parse_lessons(read_table(spark, root, "lesson_payloads"))
-        P.flatten_modules(parsed.where(F.col("status") == "ok")).write.parquet(os.path.join(base, "modules"))
+        P.flatten_modules(parsed).write.parquet(os.path.join(base, "modules"))
         P.sprint_cohort_ids(parsed).write.parquet(os.path.join(base, "payloads"))
         derived = C.LessonInputs.from_parsed(spark.read.parquet(os.path.join(base, "payloads")),
                                              spark.read.parquet(os.path.join(base, "modules")),

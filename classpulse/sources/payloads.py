@@ -78,18 +78,22 @@ def parse_lessons(payloads: DataFrame) -> DataFrame:
 
 def lesson_modules(parsed: DataFrame) -> DataFrame:
     """One row per module entry of parsed payloads, with its exercises still as variants."""
-    sprint = parsed.select("fetch_id", "user_id", "fetched_at", "status",
-                           F.posexplode("sprints").alias("sprint_pos", "sprint"))
+    # Outer explodes followed by a filter on the position: a plain explode
+    # lets the optimizer infer "array not empty" and push that test, with the
+    # whole envelope expression inlined, into the scan.
+    sprint = parsed.select("fetch_id", "user_id", "fetched_at",
+                           F.posexplode_outer("sprints").alias("sprint_pos", "sprint")) \
+        .where(F.col("sprint_pos").isNotNull())
     modules = sprint.select(
-        "fetch_id", "user_id", "fetched_at", "status", "sprint_pos",
+        "fetch_id", "user_id", "fetched_at", "sprint_pos",
         _field(F.col("sprint"), "sprint_cohort_id", "bigint").alias("sprint_cohort_id"),
-        F.posexplode(F.coalesce(_field(F.col("sprint"), "modules", "array<variant>"),
-                                F.array().cast("array<variant>"))).alias("module_pos", "wrapper"))
+        F.posexplode_outer(_field(F.col("sprint"), "modules", "array<variant>")).alias("module_pos", "wrapper")) \
+        .where(F.col("module_pos").isNotNull())
     with_module = modules.withColumn("m", _field(F.col("wrapper"), "module")).drop("wrapper")
     with_module = with_module.withColumn("_ms", F.schema_of_variant(F.col("m")))
     kept = with_module.where(F.col("_ms").startswith("OBJECT") & (F.col("_ms") != "OBJECT<>"))
     fields = kept.select(
-        "fetch_id", "user_id", "fetched_at", "status", "sprint_pos", "module_pos", "sprint_cohort_id",
+        "fetch_id", "user_id", "fetched_at", "sprint_pos", "module_pos", "sprint_cohort_id",
         _field(F.col("m"), "id", "bigint").alias("module_id"),
         _field(F.col("m"), "name").alias("_name"),
         _field(F.col("m"), "user_time_spent", "double").alias("_time"),
@@ -97,7 +101,7 @@ def lesson_modules(parsed: DataFrame) -> DataFrame:
         _field(F.col("m"), "exercises", "array<variant>").alias("_ex"),
     )
     return fields.select(
-        "fetch_id", "user_id", "fetched_at", "status", "sprint_pos", "module_pos", "sprint_cohort_id", "module_id",
+        "fetch_id", "user_id", "fetched_at", "sprint_pos", "module_pos", "sprint_cohort_id", "module_id",
         F.when(F.col("_name").isNull(), F.lit("Unknown")).otherwise(_get(F.col("_name"), "$", "string"))
         .alias("module_name"),
         F.coalesce(F.col("_time"), F.lit(0.0)).alias("user_time_spent"),
@@ -119,7 +123,12 @@ def _exercise_fields(ex: Column) -> Column:
 
 
 def flatten_modules(parsed: DataFrame) -> DataFrame:
-    """Module rows with recommended minutes and the exercise map; ``bad`` flags a bad duration."""
+    """Module rows with recommended minutes and the exercise map; ``bad`` flags a bad duration.
+
+    Empty and unparseable payloads hold no sprints, so they yield no rows
+    without a filter on their status (a filter would make the optimizer
+    re-evaluate the whole envelope test per row).
+    """
     mods = lesson_modules(parsed)
     typed = mods.withColumn("exs", F.transform("ex", _exercise_fields))
     total = F.aggregate("exs", F.lit(0.0), lambda acc, x: acc + x["duration"])
@@ -128,7 +137,7 @@ def flatten_modules(parsed: DataFrame) -> DataFrame:
                                                  lambda y: y["name"] == x["name"]))
     entries = F.transform(last, lambda x: F.struct(x["name"].alias("key"), x["duration"].alias("value")))
     return typed.select(
-        "fetch_id", "user_id", "fetched_at", "status", F.col("sprint_pos").cast("bigint").alias("sprint_pos"),
+        "fetch_id", "user_id", "fetched_at", F.col("sprint_pos").cast("bigint").alias("sprint_pos"),
         F.col("module_pos").cast("bigint").alias("module_pos"), "sprint_cohort_id", "module_id", "module_name",
         "user_time_spent", "module_duration", total.alias("recommended_minutes"),
         F.map_from_entries(entries).alias("exercises"),
@@ -139,7 +148,7 @@ def flatten_modules(parsed: DataFrame) -> DataFrame:
 def lesson_outcomes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-payload status with reason and sprints, flattened module rows of accepted payloads)."""
     parsed = parse_lessons(payloads)
-    return outcomes_from(parsed, flatten_modules(parsed.where(F.col("status") == "ok")))
+    return outcomes_from(parsed, flatten_modules(parsed))
 
 
 def outcomes_from(parsed: DataFrame, modules: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,7 +203,7 @@ def member_id(m: Column) -> Column:
 def roster_members(rosters: DataFrame) -> DataFrame:
     """Distinct (cohort, learner) over all fetches with the earliest fetch time yielding it."""
     lists = roster_lists(rosters)
-    members = lists.select("cohort_id", "fetched_at", F.explode("members").alias("m")) \
+    members = lists.select("cohort_id", "fetched_at", F.explode_outer("members").alias("m")) \
         .select("cohort_id", "fetched_at", member_id(F.col("m")).alias("user_id")) \
         .where(F.col("user_id").isNotNull())
     return members.groupBy("cohort_id", "user_id").agg(F.min("fetched_at").alias("registered_at"))

@@ -334,3 +334,15 @@ def approx_module_time_quantiles(observations: DataFrame, accuracy: int = 10000)
         F.count(F.lit(1)).alias("count"),
         F.percentile_approx("user_time_spent", [0.5, 0.9], accuracy).alias("q"))
     return q.select("module_id", "count", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def module_abandonment(observations: DataFrame) -> DataFrame:
+    """Per module: observations, those too short to count as a valid time, and their share.
+
+    A high share points at modules learners open and leave, whose recorded
+    times say little about the recommended time.
+    """
+    short = F.col("user_time_spent") <= VALID_TIME_MINUTES
+    agg = observations.groupBy("module_id").agg(F.count(F.lit(1)).alias("observations"),
+                                                F.count_if(short).alias("short"))
+    return agg.select("module_id", "observations", "short", (F.col("short") / F.col("observations")).alias("short_share"))

@@ -95,3 +95,16 @@ def track_scorecard(df: DataFrame) -> DataFrame:
     label = F.when(is_lab, score_label(F.col("mean"), clamp=False)).otherwise(score_label(F.col("mean")))
     return joined.select("track", "level", "lab", "mean", label.alias("label"),
                          score_gauge(F.col("mean")).alias("gauge"), fill_pct(F.col("mean")).alias("fill_pct"))
+
+
+def track_level_mean(df: DataFrame, track: str, level: str | None = None) -> DataFrame:
+    """One track's mean content grade at a level, as the lab page asks for it.
+
+    With no level given the page shows the lowest level of the track in
+    string order (not the track's overall mean); that behaviour is kept.
+    """
+    means = track_level_means(df).where((F.col("track") == track) & F.col("level").isNotNull())
+    if level is not None:
+        return means.where(F.col("level") == level).select("track", "level", "mean")
+    return means.groupBy("track").agg(F.min_by(F.struct("level", "mean"), F.col("level")).alias("m")) \
+        .select("track", F.col("m.level").alias("level"), F.col("m.mean").alias("mean"))

@@ -166,3 +166,14 @@ def session_summary(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, base_url:
         display_name(F.col("first.instructor")).alias("display_name"), round2(F.col("mean")).alias("mean"),
         F.transform("gs", lambda x: x["g"]).alias("grades"), F.transform("cs", lambda x: x["c"]).alias("comments"),
         "responses", F.concat(F.lit(f"{base_url}/meeting/"), F.col("meeting_id").cast("string")).alias("link"))
+
+
+def comment_language_mix(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per course and language: responses, commented responses (more than ``min_words`` words),
+    their share and the mean comment length in words."""
+    words = word_count(F.col("comment"))
+    agg = df.groupBy("course", "language").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(words > min_words).alias("commented"),
+        F.avg(words).alias("mean_words"))
+    return agg.select("course", "language", "responses", "commented",
+                      (F.col("commented") / F.col("responses")).alias("commented_share"), "mean_words")

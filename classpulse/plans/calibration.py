@@ -124,3 +124,15 @@ def module_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     from classpulse.operators.learning import module_time_forecast as forecast
     p = pool(spark, root)
     return forecast(p.last(p.observations), p.module_report())
+
+
+def module_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    p = pool(spark, root)
+    return C.module_abandonment(p.last(p.observations))
+
+
+def export_time_report(spark: SparkSession, root: str, path: str) -> None:
+    """Write the module report, the summary and the cohort sizes as JSON with nulls kept."""
+    from classpulse.sources.sinks import write_time_report
+    p = pool(spark, root)
+    write_time_report(p.module_report(), p.summary(), p.cohort_sizes(), path)

@@ -38,3 +38,7 @@ def instructor_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def course_comments(spark: SparkSession, root: str) -> DataFrame:
     return comments.course_comments(clean(spark, root))
+
+
+def comment_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_language_mix(clean(spark, root))

@@ -69,3 +69,13 @@ def test_pending_learners(case):
     spark, root, state = case
     got = sorted(tuple(r) for r in plans.pending_learners(spark, root).collect())
     assert got == sorted(set(state["pending"]))
+
+
+def test_module_abandonment(case):
+    spark, root, state = case
+    want = {}
+    for o in state["pool"]:
+        n, short = want.get(o["module_id"], (0, 0))
+        want[o["module_id"]] = (n + 1, short + (o["user_time_spent"] <= 5))
+    got = {r["module_id"]: (r["observations"], r["short"]) for r in plans.module_abandonment(spark, root).collect()}
+    assert got == want

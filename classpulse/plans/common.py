@@ -67,6 +67,8 @@ def clean(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
         book = rule_book(spark, root)
         built = clean_responses(build_responses(survey_lines(spark, root), book), book, lang)
         path = os.path.join(checkpoint_root(spark), "snapshots", f"clean-{uuid.uuid4().hex}")
-        built.write.parquet(path)
+        # Sorting each file by start time (no shuffle) gives every row group a
+        # narrow started_at range, so trailing-period filters skip row groups.
+        built.sortWithinPartitions("started_at").write.parquet(path)
         _SNAPSHOTS[key] = path
     return spark.read.parquet(_SNAPSHOTS[key])

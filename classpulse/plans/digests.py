@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ def weekly_report(spark: SparkSession, root: str, store: str | None = None,
     the session's shared checkpoint location. Returns the published rows.
     """
     as_of = as_of_value(as_of) if as_of is not None else DEFAULT_AS_OF
-    store = store or os.path.join(checkpoint_root(spark), "weekly_report")
+    store = store or os.path.join(checkpoint_root(spark), "weekly_report",
+                                  hashlib.sha1(root.encode("utf-8")).hexdigest()[:16])
     book = rule_book(spark, root)
     lines = survey_lines(spark, root).where(F.col("family") == family)
     responses_path = os.path.join(store, "responses")

@@ -118,3 +118,19 @@ def period_qualification(df: DataFrame, start: dt.datetime | None = None, end: d
     enough = F.col("sessions") >= min_sessions
     return stats.select("instructor", mean.alias("mean"), "sessions",
                         ((mean >= top) & enough).alias("in_top"), ((mean < low) & enough).alias("in_low"))
+
+
+def instructor_course_trend(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per (instructor, course, period): rounded mean instructor grade, sessions and responses.
+
+    The same trailing periods as the monthly trend table, one level finer,
+    to see whether a course an instructor teaches improves after feedback.
+    """
+    exploded = df.select("instructor", "course", "meeting_id", "instructor_grade",
+                         F.explode(periods_of(F.col("started_at"), as_of, True)).alias("period"))
+    per_session = exploded.groupBy("instructor", "course", "period", "meeting_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("instructor_grade").alias("s"))
+    per_period = per_session.groupBy("instructor", "course", "period").agg(
+        F.sum("n").alias("responses"), F.count(F.lit(1)).alias("sessions"), F.sum("s").alias("s"))
+    return per_period.select("instructor", "course", "period", round2(F.col("s") / F.col("responses")).alias("mean"),
+                             "sessions", "responses")

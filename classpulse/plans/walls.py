@@ -30,3 +30,7 @@ def period_qualification(spark: SparkSession, root: str) -> DataFrame:
 
 def instructor_period_scores(spark: SparkSession, root: str) -> DataFrame:
     return walls.instructor_period_scores(clean(spark, root))
+
+
+def instructor_course_trend(spark: SparkSession, root: str) -> DataFrame:
+    return walls.instructor_course_trend(clean(spark, root))

@@ -201,8 +201,7 @@ def eligible_courses(df, min_sessions=COURSE_MIN_SESSIONS):
 
 def instructor_profiles(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per instructor: sessions, means and ranks for both periods, best and worst course."""
-    stats = entity_stats(df, ["instructor"], ["instructor_grade"], as_of,
-                         extra=None).select(
+    stats = entity_stats(df, ["instructor"], ["instructor_grade"], as_of).select(
         "instructor", "sessions", F.col("mean_instructor_grade").alias("mean"),
         "sessions_30d", F.col("mean_instructor_grade_30d").alias("mean_30d"))
     role = df.groupBy("instructor").agg(F.min("role").alias("role"))

@@ -277,10 +277,10 @@ def calibration_summary(report: DataFrame, seen: DataFrame, cohort_sizes: DataFr
         F.count(F.lit(1)).alias("total_modules"),
         F.avg(F.abs(F.col("deviation_pct"))).alias("avg_abs"),
         F.count_if(F.abs(F.col("deviation_pct")) > RECALIBRATION_PCT).alias("needs_recalibration"))
-    u = seen.agg(F.count(F.lit(1)).alias("total_users"))
-    c = cohort_sizes.agg(F.count(F.lit(1)).alias("total_cohorts"))
-    return m.crossJoin(u).crossJoin(c).select(
-        "total_modules", "total_users", "total_cohorts",
+    users = seen.agg(F.count(F.lit(1))).scalar()
+    cohorts = cohort_sizes.agg(F.count(F.lit(1))).scalar()
+    return m.select(
+        "total_modules", users.alias("total_users"), cohorts.alias("total_cohorts"),
         F.coalesce(round1(F.col("avg_abs")), F.lit(0.0)).alias("avg_deviation_pct"),
         "needs_recalibration")
 
@@ -290,10 +290,9 @@ def module_deviation_bands(report: DataFrame) -> DataFrame:
     p = F.coalesce(F.col("deviation_pct"), F.lit(0.0))
     direction = F.when(p <= -BAND_PCT, "under").when(p >= BAND_PCT, "over").otherwise("close")
     severity = F.when(F.abs(p) > RECALIBRATION_PCT, "high").when(F.abs(p) > BAND_PCT, "medium").otherwise("low")
-    top = report.agg(F.max(F.greatest(F.col("recommended_minutes"), F.col("avg_actual"))).alias("top"))
-    pct = lambda c: F.when(c.isNull() | F.col("top").isNull() | (F.col("top") == 0), F.lit(0.0)) \
-        .otherwise(c / F.col("top") * 100)
-    return report.crossJoin(top).select(
+    top = report.agg(F.max(F.greatest(F.col("recommended_minutes"), F.col("avg_actual")))).scalar()
+    pct = lambda c: F.when(c.isNull() | top.isNull() | (top == 0), F.lit(0.0)).otherwise(c / top * 100)
+    return report.select(
         "module_id", direction.alias("direction"), severity.alias("severity"),
         pct(F.col("recommended_minutes")).alias("recommended_pct"), pct(F.col("avg_actual")).alias("actual_pct"))
 

@@ -173,17 +173,21 @@ class Pool:
             setattr(self, name, tables[name])
 
     @classmethod
-    def derive(cls, pool_requests: DataFrame, inputs: LessonInputs) -> "Pool":
-        requests = valid_requests(pool_requests)
-        listed = listings(requests, inputs)
+    def derive(cls, pool_requests: DataFrame, inputs: LessonInputs, keep=None) -> "Pool":
+        """Derive every pool table; ``keep(name, df)`` may store a table and return the stored copy,
+        so later tables read it instead of recomputing its lineage."""
+        keep = keep or (lambda name, df: df)
+        requests = keep("requests", valid_requests(pool_requests))
+        listed = keep("listed", listings(requests, inputs))
         chosen = inputs.chosen_payloads()
         with_payload = listed.join(chosen, "user_id")
         first = with_payload.groupBy("generation", "user_id").agg(
             F.min_by(F.struct("request_id", "learner_pos", "is_seed", "fetch_id", "order"),
                      F.struct("order", "learner_pos")).alias("a"))
-        seen = first.select("generation", "user_id", F.col("a.request_id").alias("request_id"),
-                            F.col("a.learner_pos").alias("learner_pos"), F.col("a.is_seed").alias("is_seed"),
-                            F.col("a.fetch_id").alias("fetch_id"), F.col("a.order").alias("order"))
+        seen = keep("seen", first.select(
+            "generation", "user_id", F.col("a.request_id").alias("request_id"),
+            F.col("a.learner_pos").alias("learner_pos"), F.col("a.is_seed").alias("is_seed"),
+            F.col("a.fetch_id").alias("fetch_id"), F.col("a.order").alias("order")))
         obs = seen.join(inputs.flat.drop("user_id"), "fetch_id")
         removals = requests.where(F.col("action") == "remove_module").groupBy(
             "generation", F.col("target").alias("module_id")).agg(F.max("order").alias("removed"))
@@ -191,8 +195,9 @@ class Pool:
             .where(F.col("removed").isNull() | (F.col("removed") < F.col("order"))) \
             .select(*POOL_COLUMNS, "order")
         generations = requests.agg(F.count_if(F.col("action") == "clear").alias("last_generation"))
-        return cls(inputs, requests=requests, listed=listed, seen=seen, observations=observations,
-                   registered=registered_cohorts(requests, inputs), generations=generations)
+        return cls(inputs, requests=requests, listed=listed, seen=seen, observations=keep("observations", observations),
+                   registered=keep("registered", registered_cohorts(requests, inputs)),
+                   generations=keep("generations", generations))
 
     def table(self) -> DataFrame:
         return self.observations.select(*POOL_COLUMNS)

@@ -47,10 +47,13 @@ def pool(spark: SparkSession, root: str) -> C.Pool:
     key = stamp(spark, root, ["pool_requests", "lesson_payloads", "cohort_rosters"])
     inputs = lesson_inputs(spark, root)
     if key not in _POOLS:
-        derived = C.Pool.derive(read_table(spark, root, "pool_requests"), inputs)
         base = os.path.join(checkpoint_root(spark), "snapshots", f"pool-{uuid.uuid4().hex}")
-        for name in C.Pool.TABLES:
-            getattr(derived, name).write.parquet(os.path.join(base, name))
+
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(os.path.join(base, name))
+            return spark.read.parquet(os.path.join(base, name))
+
+        C.Pool.derive(read_table(spark, root, "pool_requests"), inputs, keep)
         _POOLS[key] = base
     base = _POOLS[key]
     return C.Pool(inputs, **{name: spark.read.parquet(os.path.join(base, name)) for name in C.Pool.TABLES})

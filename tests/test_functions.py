@@ -1,4 +1,4 @@
-"""Scalar expressions on small hand-made rows, odd values included."""
+"""Scalar expressions on small hand-made rows, odd values included (names and addresses are made up)."""
 
 from __future__ import annotations
 

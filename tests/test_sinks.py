@@ -1,4 +1,7 @@
-"""Stored tables: family replacement, empty guard, older column names, outbox reruns, JSON export."""
+"""Stored tables: family replacement, empty guard, older column names, outbox reruns, JSON export.
+
+The responses, addresses and messages here are made up for the tests.
+"""
 
 from __future__ import annotations
 

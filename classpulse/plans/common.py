@@ -1,11 +1,12 @@
 """Shared inputs of the jobs: landed lines, rule sets and clean responses.
 
-Clean responses are the input of every rating, wall, comment and digest
-job. Like a stored response snapshot, they are materialised once per data
-root and session as a Parquet table in the session's shared checkpoint
-folder, and later jobs scan that table (with column pruning and filter
-pushdown) instead of re-deriving it from the raw lines. The snapshot is keyed by the size and modification time of the
-input tables, so new landed data produces a new snapshot.
+Responses are the input of every rating, wall, comment and digest job.
+They are materialised once per data root and session as a Parquet table
+(the response snapshot) in the session's shared checkpoint folder; later
+jobs scan it, or the clean responses stored from it, with column pruning
+and filter pushdown instead of re-deriving responses from the raw lines.
+The snapshot is keyed by the size and modification time of the input
+tables, so new landed data produces a new snapshot.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from classpulse.sources.tables import read_table
 
 _BOOKS: dict[tuple, RuleBook] = {}
 _SNAPSHOTS: dict[tuple, str] = {}
+_CLEAN: dict[tuple, str] = {}
 
 
 def stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
@@ -53,22 +55,36 @@ def rule_book(spark: SparkSession, root: str) -> RuleBook:
 
 
 def responses(spark: SparkSession, root: str, families: list[str] | None = None) -> DataFrame:
-    """Responses built from the landed lines (optionally some families only)."""
-    lines = survey_lines(spark, root)
+    """Responses built from the landed lines.
+
+    All families together are stored once per data root (the response
+    snapshot, sorted by start time within each file so trailing-period
+    filters skip row groups); a subset of families is built directly.
+    """
+    book = rule_book(spark, root)
     if families:
-        lines = lines.where(lines.family.isin(families))
-    return build_responses(lines, rule_book(spark, root))
+        lines = survey_lines(spark, root)
+        return build_responses(lines.where(lines.family.isin(families)), book)
+    key = stamp(spark, root, ["survey_answers", "rule_files"])
+    if key not in _SNAPSHOTS:
+        built = build_responses(survey_lines(spark, root), book)
+        path = os.path.join(checkpoint_root(spark), "snapshots", f"responses-{uuid.uuid4().hex}")
+        built.sortWithinPartitions("started_at").write.parquet(path)
+        _SNAPSHOTS[key] = path
+    return spark.read.parquet(_SNAPSHOTS[key])
 
 
 def clean(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
-    """Clean responses of both families: the input of every rating query."""
+    """Clean responses of both families, stored once from the response snapshot.
+
+    Storing them (rather than cleaning on every read) keeps scans pruned to
+    the columns a job uses: the cleanup drops rows with a null in any column,
+    which would otherwise make every scan read all of them.
+    """
     key = stamp(spark, root, ["survey_answers", "rule_files"]) + (lang,)
-    if key not in _SNAPSHOTS:
-        book = rule_book(spark, root)
-        built = clean_responses(build_responses(survey_lines(spark, root), book), book, lang)
+    if key not in _CLEAN:
+        cleaned = clean_responses(responses(spark, root), rule_book(spark, root), lang)
         path = os.path.join(checkpoint_root(spark), "snapshots", f"clean-{uuid.uuid4().hex}")
-        # Sorting each file by start time (no shuffle) gives every row group a
-        # narrow started_at range, so trailing-period filters skip row groups.
-        built.sortWithinPartitions("started_at").write.parquet(path)
-        _SNAPSHOTS[key] = path
-    return spark.read.parquet(_SNAPSHOTS[key])
+        cleaned.sortWithinPartitions("started_at").write.parquet(path)
+        _CLEAN[key] = path
+    return spark.read.parquet(_CLEAN[key])

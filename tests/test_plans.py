@@ -36,6 +36,10 @@ def test_global_window_sits_above_aggregate(spark):
 
 
 def test_ingest_shuffles_the_lines_once(spark):
-    text = physical(spark, "build_responses", data_root("sf0.001"))
+    from classpulse.operators.ingest import build_responses
+    from classpulse.plans.common import rule_book, survey_lines
+    root = data_root("sf0.001")
+    built = build_responses(survey_lines(spark, root), rule_book(spark, root))
+    text = built._jdf.queryExecution().executedPlan().toString()
     keyed = [line for line in text.split("\n") if "Exchange hashpartitioning(family" in line]
     assert len(keyed) == 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.dates import DEFAULT_AS_OF, short_label, since
@@ -26,7 +26,7 @@ COURSE_MIN_SESSIONS = 10
 
 
 def entity_stats(df: DataFrame, keys: list[str], grades: list[str], as_of: dt.datetime = DEFAULT_AS_OF,
-                 days: int = RECENT_DAYS, extra: dict[str, Column] | None = None) -> DataFrame:
+                 days: int = RECENT_DAYS) -> DataFrame:
     """Responses, sessions and rounded grade means per key, all time and recent.
 
     Output columns: keys, responses, sessions, ``mean_<grade>`` and the same
@@ -36,8 +36,6 @@ def entity_stats(df: DataFrame, keys: list[str], grades: list[str], as_of: dt.da
     first = [F.count(F.lit(1)).alias("n"), F.count_if(recent).alias("n30")]
     for g in grades:
         first += [F.sum(g).alias(f"s_{g}"), F.sum(F.when(recent, F.col(g))).alias(f"s30_{g}")]
-    for name, col in (extra or {}).items():
-        first.append(F.sum(col).alias(f"x_{name}"))
     per_session = df.groupBy(*keys, "meeting_id").agg(*first)
     second = [
         F.sum("n").alias("responses"), F.count(F.lit(1)).alias("sessions"),
@@ -45,15 +43,12 @@ def entity_stats(df: DataFrame, keys: list[str], grades: list[str], as_of: dt.da
     ]
     for g in grades:
         second += [F.sum(f"s_{g}").alias(f"s_{g}"), F.sum(f"s30_{g}").alias(f"s30_{g}")]
-    for name in (extra or {}):
-        second.append(F.sum(f"x_{name}").alias(name))
     per_key = per_session.groupBy(*keys).agg(*second)
     out = [*keys, "responses", "sessions", "responses_30d", "sessions_30d"]
     cols = [F.col(c) for c in out]
     for g in grades:
         cols.append(round2(F.col(f"s_{g}") / F.col("responses")).alias(f"mean_{g}"))
         cols.append(round2(F.col(f"s30_{g}") / F.nullif(F.col("responses_30d"), F.lit(0))).alias(f"mean_{g}_30d"))
-    cols += [F.col(n) for n in (extra or {})]
     return per_key.select(*cols)
 
 

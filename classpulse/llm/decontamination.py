@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +33,10 @@ def _starts(hashes: Column, step: int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
 
 
+def _seeds(starts: Column, mask: tuple[int, ...]) -> Column:
+    return F.transform(starts, lambda at: _seed(F.col("hashes"), at, mask))
+
+
 def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     """Each seed of each benchmark item with its position."""
     hashed = items.select(F.col(key).alias("item"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
@@ -46,7 +48,7 @@ def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
 def _seed_filter(seeds: DataFrame) -> Column:
     """One bit for each hashed seed, as an array of 64-bit words of fixed length."""
     at = F.col("seed").bitwiseAND(_FILTER_BITS - 1)
-    words = seeds.select(F.shiftright(at, 6).alias("word"), F.expr(f"shiftleft(1L, cast(seed & 63 as int))").alias("bit")) \
+    words = seeds.select(F.shiftright(at, 6).alias("word"), F.expr("shiftleft(1L, cast(seed & 63 as int))").alias("bit")) \
         .groupBy("word").agg(F.bit_or("bit").alias("bits"))
     every = seeds.sparkSession.range(_FILTER_BITS // 64).withColumnRenamed("id", "word").join(words, "word", "left")
     return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))),
@@ -65,19 +67,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """
     seeds = stored(benchmark_seeds(items, item_key, item_text), "benchmark-seeds")
     own = docs.select(F.col(key).alias("doc"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    own = own.withColumn("filter", _seed_filter(seeds))
-
-    def possible(mask):
-        def test(at):
-            seed = _seed(F.col("hashes"), at, mask)
-            word = F.get(F.col("filter"), F.shiftright(seed.bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
-            return F.getbit(word, seed.bitwiseAND(63).cast("int")) == 1
-        found = F.filter(_starts(F.col("hashes"), 2), test)
-        return F.transform(found, lambda at: F.struct(at.alias("at"), _seed(F.col("hashes"), at, mask).alias("seed")))
-
-    hits = own.select("doc", F.explode(F.concat(*[F.coalesce(possible(m), F.array()) for m in MASKS])).alias("hit"))
-    lines = hits.select("doc", F.col("hit.at").alias("at"), F.col("hit.seed").alias("seed")).join(seeds, "seed") \
-        .select("doc", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    starts = _starts(F.col("hashes"), 2)
+    every = [_seeds(starts, mask) for mask in MASKS]
+    placed = own.select("doc", F.size(starts).alias("n"), F.posexplode(F.concat(*every)).alias("place", "seed"))
+    word = F.get(_seed_filter(seeds), F.shiftright(F.col("seed").bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
+    hits = placed.filter(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1) \
+        .select("doc", "seed", (F.col("place") % F.col("n") * 2).alias("at"))
+    lines = hits.join(seeds, "seed").select("doc", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
     lines = stored(lines, "aligned")
     wanted = items.select(F.col(item_key).alias("item"), words_of(F.col(item_text)).alias("wanted"))
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")) \

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.datetime(2024, 6, 30, 12, 0, 0)
 EPOCH_TEXT = "01/01/1970 00:00"
-DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
+DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}\z"
 
 
 def as_of_value(as_of: dt.datetime | str | None) -> dt.datetime:
@@ -31,7 +31,7 @@ def is_day_first(c: Column) -> Column:
     return c.rlike(DAY_FIRST)
 
 
-DAY_FIRST_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def parse_day_first(c: Column) -> Column:

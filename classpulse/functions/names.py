@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,23 +38,16 @@ def first_rule_match(lowered: Column, rules: list[tuple[str, str]]) -> Column:
 
     ``lowered`` must already be lower-cased (and should be a column
     reference, so it is computed once). ``rules`` is the ordered
-    ``(pattern, value)`` list of one rule set, inlined as one CASE chain of
-    substring tests, so matching needs no join. Null when nothing matches.
+    ``(pattern, value)`` list of one rule set, of any length. It enters the
+    plan as one constant array, so matching needs no join. Null when nothing
+    matches.
     """
     if not rules:
         return F.lit(None).cast("string")
-
-    def chain(x: Column) -> Column:
-        out = None
-        for pattern, value in rules:
-            cond = F.instr(x, F.lower(F.lit(pattern))) > 0
-            out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
-        return out
-
-    # The chain runs inside a one-element transform: hundreds of branches
-    # would overflow a generated Java method, while the interpreted lambda
-    # evaluates them with no per-row allocation.
-    return F.get(F.transform(F.array(lowered), chain), 0)
+    text = json.dumps([{"p": pattern, "v": value} for pattern, value in rules])
+    known = F.transform(F.from_json(F.lit(text), "array<struct<p:string,v:string>>"),
+                        lambda rule: F.struct(F.lower(rule["p"]).alias("p"), rule["v"].alias("v")))
+    return F.get(F.filter(known, lambda rule: F.contains(lowered, rule["p"])), 0)["v"]
 
 
 def track_of(course: Column) -> Column:

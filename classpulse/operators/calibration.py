@@ -343,10 +343,11 @@ def approx_module_time_quantiles(observations: DataFrame, accuracy: int = 10000)
 def module_abandonment(observations: DataFrame) -> DataFrame:
     """Per module: observations, those too short to count as a valid time, and their share.
 
-    A high share points at modules learners open and leave, whose recorded
+    A time of 0 stands for a module that was never opened and is not short. A
+    high share points at modules learners open and leave, whose recorded
     times say little about the recommended time.
     """
-    short = F.col("user_time_spent") <= VALID_TIME_MINUTES
+    short = (F.col("user_time_spent") > 0) & (F.col("user_time_spent") <= VALID_TIME_MINUTES)
     agg = observations.groupBy("module_id").agg(F.count(F.lit(1)).alias("observations"),
                                                 F.count_if(short).alias("short"))
     return agg.select("module_id", "observations", "short", (F.col("short") / F.col("observations")).alias("short_share"))

@@ -31,8 +31,6 @@ MISSING = "Missing"
 # Share of lines without a session start above which a family takes every
 # start from the answer date instead.
 START_FALLBACK_SHARE = 0.9
-# The family-level start-date decision is inlined; families are export slots.
-MAX_FAMILIES = 10_000
 
 STRING_FIELDS = [
     "survey_answer_date", "survey_answer_time", "cohort_program", "cohort_subpartner_name",
@@ -75,14 +73,12 @@ def start_date_source(lines: DataFrame) -> DataFrame:
 
 
 def families_using_answer_date(lines: DataFrame) -> list[str]:
-    """Families whose starts come from the answer date (a small, bounded list)."""
+    """Families whose starts come from the answer date; only these reach the driver."""
     t = with_null_tokens(lines.select("family", "meeting_start_date"))
     rows = t.groupBy("family").agg(
         (F.count_if(F.col("meeting_start_date").isNull()) / F.count(F.lit(1))).alias("share")
-    ).limit(MAX_FAMILIES + 1).collect()
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError("too many survey families")
-    return sorted(r["family"] for r in rows if r["share"] > START_FALLBACK_SHARE)
+    ).where(F.col("share") > START_FALLBACK_SHARE).select("family").collect()
+    return sorted(r["family"] for r in rows)
 
 
 def canonical_courses(names: DataFrame, book: RuleBook, name_col: str = "meeting_name") -> DataFrame:

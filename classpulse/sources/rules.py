@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A rule set is configuration; matching inlines it as a constant, so its
-# size is checked before it is brought to the driver.
-MAX_RULES = 50_000
-
 RULES_SCHEMA = "rule_set string, priority bigint, pattern string, item bigint, value string"
 
 
@@ -39,9 +35,7 @@ def load_rules(rule_files: DataFrame) -> DataFrame:
 def rule_pairs(rules: DataFrame, rule_set: str) -> list[tuple[str, str]]:
     """Ordered ``(pattern, value)`` pairs of one string-valued rule set."""
     subset = rules.where(F.col("rule_set") == rule_set).select("priority", "pattern", "value")
-    rows = subset.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set} has more than {MAX_RULES} rules, too many to inline")
+    rows = subset.collect()
     rows.sort(key=lambda r: r["priority"])
     return [(r["pattern"], r["value"]) for r in rows]
 
@@ -66,9 +60,7 @@ class RuleBook:
     def from_rules(cls, rules: DataFrame) -> "RuleBook":
         wanted = ["question_map", "course_rules", "role_rules", "domain_aliases"]
         subset = rules.where(F.col("rule_set").isin(wanted)).select("rule_set", "priority", "pattern", "value")
-        rows = subset.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules, too many to inline")
+        rows = subset.collect()
         rows.sort(key=lambda r: (r["rule_set"], r["priority"]))
         by_set: dict[str, list[tuple[str, str]]] = {k: [] for k in wanted}
         for r in rows:

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from classpulse.session import build_session
-
-PROJECT_TABLES = ["survey_answers", "rule_files", "lesson_payloads", "cohort_rosters", "pool_requests"]
-
-
-def data_root(sf: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -33,41 +24,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return data_root("sf0.001")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in PROJECT_TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
-    for a, e in zip(actual, expected):
-        assert a == e, f"{a} != {e}"

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from registry import plan
 
 

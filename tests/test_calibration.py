@@ -6,7 +6,7 @@ import pytest
 
 from classpulse.plans import calibration as plans
 from classpulse.sources.tables import read_table
-from conftest import data_root
+from table_checks import data_root
 from sequential_replay import module_report, replay
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -76,6 +76,6 @@ def test_module_abandonment(case):
     want = {}
     for o in state["pool"]:
         n, short = want.get(o["module_id"], (0, 0))
-        want[o["module_id"]] = (n + 1, short + (o["user_time_spent"] <= 5))
+        want[o["module_id"]] = (n + 1, short + (0 < o["user_time_spent"] <= 5))
     got = {r["module_id"]: (r["observations"], r["short"]) for r in plans.module_abandonment(spark, root).collect()}
     assert got == want

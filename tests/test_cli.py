@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from classpulse.__main__ import find_job, main
-from conftest import data_root, rows_of_spark
+from table_checks import data_root, rows_of_spark
 
 
 def test_runner_writes_the_job_result(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of_spark
+from table_checks import data_root, rows_of_spark
 from registry import plan
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from classpulse.operators.sql import available, sql_text
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from table_checks import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from registry import plan
 
 

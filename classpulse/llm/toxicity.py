@@ -68,7 +68,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                  shards: int = 2) -> np.ndarray:
     """Weights of each feature and, last, the bias.
 
-    In each epoch every shard of the rows learns from the shared state in its
+    Rows are dealt out evenly, so copies of a text do not share a shard. In
+    each epoch every shard learns from the shared state in its
     own task, and the states are averaged. Null labels are left out; without
     any row all weights are 0, which scores every text 0.5.
     """
@@ -84,7 +85,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                     pa.array(labels[first:first + len(texts)].astype(float))], ["found", "label"])
 
     rows = labelled.filter(F.col(label).isNotNull()).select(text, F.col(label).cast("double")) \
-        .repartition(shards, F.xxhash64(text)).mapInArrow(extract, "found array<int>, label double").persist()
+        .repartition(shards).mapInArrow(extract, "found array<int>, label double").persist()
     state = Ftrl.new()
     for _ in range(epochs):
         def learn(batches, start=state):

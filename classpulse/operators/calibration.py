@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.functions.scores import round1
+from classpulse.functions.text import strip_ws
 from classpulse.operators.sequence import bucketed_positions, rank_rows, running_count
 from classpulse.sources import payloads as P
 
@@ -84,8 +85,8 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     ``order`` is (requested_at, request_id); ``generation`` counts the
     clears strictly before the request.
     """
-    action = F.lower(F.trim(F.col("action")))
-    target = F.trim(F.col("target_id"))
+    action = F.lower(strip_ws(F.col("action")))
+    target = strip_ws(F.col("target_id"))
     numeric = target.rlike(r"^[+-]?\d+$")
     normalised = requests.select(
         "request_id", "requested_at", action.alias("action"),

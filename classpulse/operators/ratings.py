@@ -301,3 +301,21 @@ def approx_instructor_sessions(df: DataFrame, as_of=DEFAULT_AS_OF, rsd: float =
         F.approx_count_distinct("meeting_id", rsd).alias("sessions"),
         F.approx_count_distinct(F.when(recent, F.col("meeting_id")), rsd).alias("sessions_30d"),
     )
+
+
+def instructor_response_rate(attendance: DataFrame, lines: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Share of attending learners who answered the survey, per session and over all sessions of its instructor.
+
+    ``attendance`` and the survey ``lines`` hold meeting_id and user_id;
+    ``sessions`` names each session's instructor. Unanswered sessions stay, with 0.
+    """
+    keys = ["meeting_id", "user_id"]
+    answers = lines.select(*keys).distinct().withColumn("has_answer", F.lit(True))
+    rates = attendance.select(*keys).distinct().join(answers, keys, "left").groupBy("meeting_id").agg(
+        F.count(F.lit(1)).alias("attending"), F.count("has_answer").alias("answered"))
+    named = rates.join(sessions.select("meeting_id", "instructor"), "meeting_id", "left")
+    totals = named.where(F.col("instructor").isNotNull()).groupBy("instructor").agg(
+        (F.sum("answered") / F.sum("attending")).alias("instructor_rate"))
+    return named.join(totals, "instructor", "left").select(
+        "meeting_id", "instructor", "attending", "answered", (F.col("answered") / F.col("attending")).alias("response_rate"),
+        "instructor_rate")

@@ -12,6 +12,7 @@ from classpulse.operators import calibration as C
 from classpulse.sources import payloads as P
 from classpulse.plans.common import stamp
 from classpulse.session import checkpoint_root
+from classpulse.sources.sinks import write_time_report
 from classpulse.sources.tables import read_table
 
 PARTS = ["status", "flat", "sprint_cohorts", "members", "registrable"]
@@ -77,8 +78,9 @@ def calibration_pool(spark: SparkSession, root: str) -> DataFrame:
     return pool(spark, root).table()
 
 
-def module_time_report(spark: SparkSession, root: str) -> DataFrame:
-    return pool(spark, root).module_report()
+def module_time_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The module report, exported as JSON to ``path`` (default: a new folder in the shared checkpoint location)."""
+    return export_time_report(spark, root, path or os.path.join(checkpoint_root(spark), "time_report", uuid.uuid4().hex))
 
 
 def calibration_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +136,14 @@ def module_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return C.module_abandonment(p.last(p.observations))
 
 
-def export_time_report(spark: SparkSession, root: str, path: str) -> None:
-    """Write the module report, the summary and the cohort sizes as JSON with nulls kept."""
-    from classpulse.sources.sinks import write_time_report
+def export_time_report(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the module report, the summary and the cohort sizes as JSON with nulls kept; returns the report.
+
+    The report is stored once and feeds both the export and the caller.
+    """
     p = pool(spark, root)
-    write_time_report(p.module_report(), p.summary(), p.cohort_sizes(), path)
+    held = os.path.join(checkpoint_root(spark), "snapshots", f"time-report-{uuid.uuid4().hex}")
+    p.module_report().write.parquet(held)
+    report, cohorts = spark.read.parquet(held), p.cohort_sizes()
+    write_time_report(report, C.calibration_summary(report, p.last(p.seen), cohorts), cohorts, path)
+    return report

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.operators import ingest, ratings
 from classpulse.plans.common import clean, responses, rule_book, rules, survey_lines
+from classpulse.sources.tables import read_table
 
 
 def load_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -120,6 +121,11 @@ def session_scores(spark: SparkSession, root: str) -> DataFrame:
     return ratings.session_scores(clean(spark, root))
 
 
+def instructor_response_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.instructor_response_rate(read_table(spark, root, "session_attendance"), survey_lines(spark, root),
+                                            session_scores(spark, root))
+
+
 def grade_band_counts(spark: SparkSession, root: str) -> DataFrame:
     return ratings.grade_band_counts(clean(spark, root))
 

@@ -41,14 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; only
-    when the session names none (local runs and tests) is a fresh local
-    folder created and registered.
+    when a local session names none (as in tests) is a fresh local folder
+    created and registered. A cluster session without one is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="classpulse-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classpulse.functions.text import strip_ws
+
 FLAT_COLUMNS = ["fetch_id", "user_id", "sprint_pos", "module_pos", "sprint_cohort_id", "module_id", "module_name",
                 "user_time_spent", "module_duration", "recommended_minutes", "exercises"]
 
@@ -63,7 +65,7 @@ def parse_lessons(payloads: DataFrame) -> DataFrame:
     typed = unwrapped.withColumn("_us", F.schema_of_variant(F.col("_u")))
     typed = typed.withColumn("_uk", _kind_of(F.col("_us")))
     u, kind = F.col("_u"), F.col("_uk")
-    blank = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
+    blank = F.col("payload").isNull() | (strip_ws(F.col("payload")) == "")
     status = F.when(blank, F.lit("empty")) \
         .when(F.col("_v").isNull(), F.lit("unparseable")) \
         .when(_is_empty(u, kind, F.col("_us")), F.lit("empty")) \

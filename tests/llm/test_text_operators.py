@@ -169,6 +169,16 @@ def test_near_duplicates_form_classes_and_one_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_near_copies_are_one_class(spark):
+    # Made-up near copies: each has one to four words of the same text replaced.
+    pick, base, texts = random.Random(5), prose(21, 200).split(), []
+    for k in range(400):
+        changed = {at: f"new{k}x{at}" for at in pick.sample(range(200), pick.randint(1, 4))}
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(base)))
+    got = near_duplicates.near_duplicate_classes(table(spark, texts)).select("class_id", "class_size").distinct().collect()
+    assert [tuple(r) for r in got] == [(0, 400)]
+
+
 def test_similarity_equals_the_definition():
     left, right = "a b c d e a b c d e f g", "a b c d e f g h"
     grams = lambda t: [tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)]

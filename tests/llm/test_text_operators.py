@@ -188,6 +188,11 @@ def test_similarity_equals_the_definition():
     assert near_duplicates.similarity(Texts.of([left]), Texts.of([right]))[0] == pytest.approx(want)
 
 
+def test_short_texts_differ_by_the_order_of_their_words():
+    left, right = ["man bites dog", "a b", "a b c d", "A, b"], ["dog bites man", "b a", "a c b d", "a b"]
+    assert near_duplicates.similarity(Texts.of(left), Texts.of(right)).tolist() == [0, 0, 0, 1]
+
+
 def test_class_model_counts_and_beats_single_words(spark):
     # Two made-up languages: which words follow each other depends on the first one.
     texts = [prose(k, 60, "abc" if k % 2 else "xyz") for k in range(200)] + ODD

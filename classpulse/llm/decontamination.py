@@ -11,6 +11,8 @@ from classpulse.sources.tables import read_table
 #: Word positions that each seed looks at; the others within its span may hold any word.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
+#: Every kind of seed: the masks, and all words of an item that is shorter than their span.
+KINDS = (*MASKS, *(tuple(range(n)) for n in range(1, SPAN)))
 #: Share of an item's words that must stand in the text, in place, for a leak.
 OVERLAP = 0.5
 #: Bits of the filter that tells which seeds can be in the benchmark at all. Its size is fixed.
@@ -22,27 +24,29 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seed(hashes: Column, at: Column, mask: tuple[int, ...]) -> Column:
-    """Hash of the masked words of the window that starts at ``at``, counted from 0."""
-    return F.xxhash64(F.lit(MASKS.index(mask)), *[F.get(hashes, at + k) for k in mask])
+def _seed(hashes: Column, at: Column, kind: tuple[int, ...]) -> Column:
+    """Hash of the words that ``kind`` looks at from position ``at`` on, counted from 0; null if they reach past the end."""
+    words = F.xxhash64(F.lit(KINDS.index(kind)), *[F.get(hashes, at + k) for k in kind])
+    return F.when(at + kind[-1] < F.size(hashes), words)
 
 
-def _starts(hashes: Column, step: int) -> Column:
-    """First positions of windows, every ``step`` words; none in texts under one span."""
-    last = F.size(hashes) - SPAN
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+def _places(hashes: Column) -> Column:
+    """Every word position; null in texts without words."""
+    return F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1))
 
 
-def _seeds(starts: Column, mask: tuple[int, ...]) -> Column:
-    return F.transform(starts, lambda at: _seed(F.col("hashes"), at, mask))
+def _seeds(hashes: Column, kind: tuple[int, ...]) -> Column:
+    return F.transform(_places(hashes), lambda at: _seed(hashes, at, kind))
 
 
 def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
-    """Each seed of each benchmark item with its position."""
+    """Each seed of each benchmark item with its position; an item shorter than the masks has one seed of all its words."""
     hashed = items.select(F.col(key).alias("item"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    placed = hashed.select("item", "hashes", F.explode(_starts(F.col("hashes"), 1)).alias("place"))
-    seeds = F.array(*[_seed(F.col("hashes"), F.col("place"), mask) for mask in MASKS])
-    return placed.select("item", "place", F.explode(seeds).alias("seed"))
+    placed = hashed.select("item", "hashes", F.explode(_places(F.col("hashes"))).alias("place"))
+    whole = [F.when((F.size("hashes") == len(kind)) & (F.col("place") == 0), _seed(F.col("hashes"), F.col("place"), kind))
+             for kind in KINDS[len(MASKS):]]
+    seeds = F.array(*[_seed(F.col("hashes"), F.col("place"), mask) for mask in MASKS], F.coalesce(*whole))
+    return placed.select("item", "place", F.explode(seeds).alias("seed")).filter("seed is not null")
 
 
 def _seed_filter(seeds: DataFrame) -> Column:
@@ -60,19 +64,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """Rows of ``docs`` that hold at least half of a benchmark item in place: key, item and share of its words.
 
     Seeds of every position of the items are joined with those of every
-    second position of the texts. A hit fixes how the two lie against each
-    other, and all words of the item are then compared, so replaced words
-    cost only their share. Null texts, and items or texts under 8 words, have
-    no seeds and no leaks. Repeated rows give repeated leaks once.
+    position of the texts. A hit fixes how the two lie against each other,
+    and all words of the item are then compared, so replaced words cost only
+    their share. Items under 8 words are found where all their words stand in
+    a row. Null texts and those without words have no leaks. Repeated rows
+    give repeated leaks once.
     """
     seeds = stored(benchmark_seeds(items, item_key, item_text), "benchmark-seeds")
     own = docs.select(F.col(key).alias("doc"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    starts = _starts(F.col("hashes"), 2)
-    every = [_seeds(starts, mask) for mask in MASKS]
-    placed = own.select("doc", F.size(starts).alias("n"), F.posexplode(F.concat(*every)).alias("place", "seed"))
+    length = F.size(words_of(F.col(item_text)))
+    short = {row[0] for row in items.select(length).filter((length > 0) & (length < SPAN)).distinct().collect()}
+    every = [_seeds(F.col("hashes"), kind) for kind in KINDS if kind in MASKS or len(kind) in short]
+    placed = own.select("doc", F.size("hashes").alias("n"), F.posexplode(F.concat(*every)).alias("place", "seed"))
     word = F.get(_seed_filter(seeds), F.shiftright(F.col("seed").bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
     hits = placed.filter(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1) \
-        .select("doc", "seed", (F.col("place") % F.col("n") * 2).alias("at"))
+        .select("doc", "seed", (F.col("place") % F.col("n")).alias("at"))
     lines = hits.join(seeds, "seed").select("doc", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
     lines = stored(lines, "aligned")
     wanted = items.select(F.col(item_key).alias("item"), words_of(F.col(item_text)).alias("wanted"))

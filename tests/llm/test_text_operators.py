@@ -212,6 +212,15 @@ def test_class_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_leaks_are_found_at_any_position_and_of_any_length(spark):
+    # Made-up items of one to nine words, each after an even and an odd number of other words.
+    items = [prose(30 + n, n, "klmnop") for n in range(1, 10)]
+    texts = [f"{prose(50 + k, k)} {item} end" for item in items for k in (2, 3)] + [" ".join(reversed(items[4].split())), items[2]]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    whole = {(r.doc_id, r.item_id) for r in found.filter("overlap = 1").collect()}
+    assert whole == {(k, k // 2) for k in range(18)} | {(19, 2)}
+
+
 def test_leaks_survive_replaced_words(spark):
     item = prose(11, 30).split()
     changed = [w if k % 9 != 4 else "other" for k, w in enumerate(item)]

@@ -18,6 +18,10 @@ from classpulse.sources.tables import read_table
 SIZE = 4096
 #: Training texts for each language (about; picked by hashed id) and centroids made of them.
 TRAINING_ROWS, CENTROIDS = 500, 3
+#: Bytes from which a text has the floor of that length; a shorter one says too little to be far from every language.
+LENGTHS = np.array([32, 64, 128, 256, 512, 1024])
+#: Share of the training texts, cut to a length, that may be under the floor before it is lowered by ``SLACK``.
+OUTLIERS, SLACK = 0.01, 0.8
 
 
 def counts(texts: Texts) -> np.ndarray:
@@ -51,7 +55,7 @@ class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
     owner: np.ndarray
-    floor: float
+    floors: np.ndarray
     rarity: np.ndarray
 
     def nearest(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,26 +66,52 @@ class LanguageModel:
         cosine = vectors(texts, self.rarity) @ self.centroids.T
         best = cosine.argmax(axis=1)
         score = np.clip(cosine[np.arange(len(texts)), best].astype(float), 0, 1)
-        return np.where(letters, self.owner[best], -1), np.where(letters, score, 0), ~letters | (score < self.floor)
+        floor = self.floors[best, np.searchsorted(LENGTHS, np.diff(texts.bounds), "right")]
+        return np.where(letters, self.owner[best], -1), np.where(letters, score, 0), ~letters | (score < floor)
 
 
-def _cluster(found: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: unit centroids, and the lowest cosine of each one's members."""
+def _cluster(found: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+    """Unit centroids of spherical k-means."""
     centres = found[np.linspace(0, len(found) - 1, min(k, len(found))).astype(int)]
     for _ in range(rounds):
         own = (found @ centres.T).argmax(axis=1)
         sums = np.stack([found[own == c].sum(axis=0) if (own == c).any() else centres[c] for c in range(len(centres))])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    cosine = found @ centres.T
-    own = cosine.argmax(axis=1)
-    return centres, np.array([cosine[own == c, c].min() if (own == c).any() else 1.0 for c in range(len(centres))])
+    return centres
+
+
+def _floors(texts: list[Texts], centres: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Least cosine to each centroid by length: 0 for the shortest texts, then one for each of ``LENGTHS``.
+
+    Training texts are cut to each length, as a short text has a lower cosine
+    than a long one. No floor is under that of all texts together, so a
+    centroid made of a few odd texts does not take in everything. Without
+    texts of a length, the floors of the length before hold.
+    """
+    floors = np.zeros((len(centres), len(LENGTHS) + 1))
+    for k, length in enumerate(LENGTHS.tolist(), 1):
+        cosine = [np.zeros((0, len(centres)), np.float32)]
+        for own in texts:
+            starts = own.bounds[:-1][np.diff(own.bounds) >= length]
+            cut = Texts(own.data[starts[:, None] + np.arange(length)].ravel(), np.arange(len(starts) + 1) * length)
+            cosine.append(vectors(cut, rarity) @ centres.T)
+        cosine = np.concatenate(cosine)
+        if not len(cosine):
+            floors[:, k] = floors[:, k - 1]
+            continue
+        nearest, best = cosine.argmax(axis=1), cosine.max(axis=1)
+        floors[:, k] = SLACK * np.quantile(best, OUTLIERS)
+        for c in np.unique(nearest):
+            floors[c, k] = max(floors[c, k], SLACK * np.quantile(best[nearest == c], OUTLIERS))
+    return floors
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Centroids per language from labelled texts; one task clusters one language.
 
-    A text is rejected when its cosine is under half of the lowest one that any
-    training text has to its own centroid. Null texts and labels are left out.
+    A text is rejected when its cosine is clearly under those that nearly all
+    training texts of its length have to the same centroid. Null texts and
+    labels, and texts too short for a sequence, are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
 
@@ -97,15 +127,19 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     rarity = np.log((1 + sum(p["n"] for p in parts)) / (1 + seen)).astype(np.float32) + 0.1
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        found = [vectors(t, rarity) for _, t in Texts.chunks(pa.array(group["text"], pa.string()))]
-        centres, lowest = _cluster(np.concatenate(found), CENTROIDS)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": list(centres), "floor": lowest / 2})
-
-    made = rows.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, floor double").collect()
+        texts = [t for _, t in Texts.chunks(pa.array(group["text"], pa.string()))]
+        found = np.concatenate([vectors(t, rarity) for t in texts])
+        found = found[found.any(axis=1)]
+        if not len(found):
+            return pd.DataFrame({"lang": [], "centre": [], "floors": []})
+        centres = _cluster(found, CENTROIDS)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": list(centres), "floors": list(_floors(texts, centres, rarity))})
+
+    made = rows.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, floors array<double>").collect()
     made.sort(key=lambda r: r["lang"])
     languages = sorted({r["lang"] for r in made})
     return LanguageModel(languages, np.array([r["centre"] for r in made], np.float32),
-                         np.array([languages.index(r["lang"]) for r in made]), min((r["floor"] for r in made), default=0.0), rarity)
+                         np.array([languages.index(r["lang"]) for r in made]), np.array([r["floors"] for r in made]), rarity)
 
 
 def detect_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

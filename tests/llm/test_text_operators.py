@@ -154,6 +154,17 @@ def test_languages_are_told_apart(spark):
     assert language.fit_languages(docs.limit(0)).languages == []
 
 
+def test_unlearned_languages_and_random_letters_are_rejected(spark):
+    # Made-up languages; one training text is too short for any sequence.
+    docs = table(spark, ["A.", *(prose(k, 40, "abcde") for k in range(90))], "aa") \
+        .unionByName(table(spark, [prose(k, 40, "klmno") for k in range(90)], "kk"))
+    model = language.fit_languages(docs)
+    clean = [prose(200 + k, n, letters) for k in range(10) for n in (8, 40, 150) for letters in ("abcde", "klmno")]
+    odd = [prose(300, 40, "uvwxyz"), prose(301, 40, "abcdefghijklmnopqrstuvwxyz"), "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan."]
+    got = {r.doc_id: r.rejected for r in language.detect_language(table(spark, [*clean, *odd]), model).collect()}
+    assert [k for k, rejected in got.items() if rejected] == [len(clean) + k for k in range(len(odd))]
+
+
 def test_near_duplicates_form_classes_and_one_stays(spark):
     base = prose(7, 200).split()
     near = [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in range(0, 200, 8)]

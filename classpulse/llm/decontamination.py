@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from classpulse.llm.shared import stored
 from classpulse.sources.tables import read_table
 
-#: Word positions that each seed looks at; the others within its span may hold any word.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 5, 6, 7))
-SPAN = 8
-#: Every kind of seed: the masks, and all words of an item that is shorter than their span.
-KINDS = (*MASKS, *(tuple(range(n)) for n in range(1, SPAN)))
-#: Share of an item's words that must stand in the text, in place, for a leak.
-OVERLAP = 0.5
+#: Word positions that each kind of seed looks at; those between them may hold any word. The last two find items of one or two words.
+MASKS = ((0, 2, 3), (0, 1, 2), (0, 3, 4), (0, 2, 4), (0, 1, 6), (0,), (0, 1))
+#: Share of an item's words that must stand in the text, in place, for a leak, and how many it takes at least.
+OVERLAP, LEAST = 0.5, 4
+#: Items of this many words need two seeds in the same alignment before they are compared with a text; shorter ones need one.
+TWICE = 15
 #: Bits of the filter that tells which seeds can be in the benchmark at all. Its size is fixed.
 _FILTER_BITS = 1 << 22
 
@@ -24,29 +23,23 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seed(hashes: Column, at: Column, kind: tuple[int, ...]) -> Column:
-    """Hash of the words that ``kind`` looks at from position ``at`` on, counted from 0; null if they reach past the end."""
-    words = F.xxhash64(F.lit(KINDS.index(kind)), *[F.get(hashes, at + k) for k in kind])
-    return F.when(at + kind[-1] < F.size(hashes), words)
+def _seed(words: Column, at: Column, kind: int) -> Column:
+    """Hash of the words that a kind of seed looks at from position ``at`` on, counted from 0; null if they reach past the end."""
+    mask = MASKS[kind]
+    return F.when(at + mask[-1] < F.size(words), F.xxhash64(F.lit(kind), *[F.get(words, at + k) for k in mask]))
 
 
-def _places(hashes: Column) -> Column:
-    """Every word position; null in texts without words."""
-    return F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1))
+def _placed(words: Column) -> Column:
+    """A row for every word position, counted from 0."""
+    return F.explode_outer(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)))
 
 
-def _seeds(hashes: Column, kind: tuple[int, ...]) -> Column:
-    return F.transform(_places(hashes), lambda at: _seed(hashes, at, kind))
-
-
-def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
-    """Each seed of each benchmark item with its position; an item shorter than the masks has one seed of all its words."""
-    hashed = items.select(F.col(key).alias("item"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    placed = hashed.select("item", "hashes", F.explode(_places(F.col("hashes"))).alias("place"))
-    whole = [F.when((F.size("hashes") == len(kind)) & (F.col("place") == 0), _seed(F.col("hashes"), F.col("place"), kind))
-             for kind in KINDS[len(MASKS):]]
-    seeds = F.array(*[_seed(F.col("hashes"), F.col("place"), mask) for mask in MASKS], F.coalesce(*whole))
-    return placed.select("item", "place", F.explode(seeds).alias("seed")).filter("seed is not null")
+def benchmark_seeds(items: DataFrame) -> DataFrame:
+    """Each seed of each benchmark ``item`` of ``wanted`` words, with its position and the item's length."""
+    placed = items.select("item", "wanted", _placed(F.col("wanted")).alias("place"))
+    length, words, at = F.size("wanted"), F.col("wanted"), F.col("place")
+    seeds = [F.when(length == len(mask) if len(mask) < 3 else length > 2, _seed(words, at, kind)) for kind, mask in enumerate(MASKS)]
+    return placed.select("item", length.alias("length"), "place", F.explode(F.array(*seeds)).alias("seed")).filter("seed is not null")
 
 
 def _seed_filter(seeds: DataFrame) -> Column:
@@ -59,42 +52,69 @@ def _seed_filter(seeds: DataFrame) -> Column:
                                  lambda x: x["bits"]).alias("filter")).scalar()
 
 
+def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Leaks (form, item, overlap, whether the item makes up half of the text) of ``docs`` (form, text) and ``items`` (item, wanted)."""
+    seeds = stored(benchmark_seeds(items), "benchmark-seeds")
+    short = {row[0] for row in items.select(F.size("wanted")).filter(F.size("wanted").between(1, 2)).distinct().collect()}
+    kinds = [kind for kind, mask in enumerate(MASKS) if len(mask) > 2 or len(mask) in short]
+    placed = docs.select("form", words_of(F.col("text")).alias("words")).select("form", "words", _placed(F.col("words")).alias("at"))
+    known = _seed_filter(seeds)
+
+    def in_benchmark(seed: Column) -> Column:
+        word = F.get(known, F.shiftright(seed.bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
+        return F.when(F.getbit(word, seed.bitwiseAND(63).cast("int")) == 1, seed)
+
+    found = [in_benchmark(_seed(F.col("words"), F.col("at"), kind)) for kind in kinds]
+    hits = placed.select("form", "at", *[seed.alias(f"seed{k}") for k, seed in enumerate(found)]) \
+        .filter(F.coalesce(*[f"seed{k}" for k in range(len(found))]).isNotNull()) \
+        .select("form", "at", F.explode(F.array(*[f"seed{k}" for k in range(len(found))])).alias("seed")).filter("seed is not null")
+    lines = hits.join(seeds, "seed").groupBy("form", "item", "length", (F.col("at") - F.col("place")).alias("shift")).count()
+    lines = stored(lines.filter((F.col("count") > 1) | (F.col("length") < TWICE)).drop("count", "length"), "aligned")
+    texts = docs.join(lines.select("form").distinct(), "form", "left_semi").dropDuplicates(["form"]).select("form", words_of(F.col("text")).alias("words"))
+    same = F.aggregate(F.sequence(F.lit(0), F.size("wanted") - 1), F.lit(0), lambda n, i: n + F.when(
+        (i + F.col("shift") >= 0) & (F.get("words", F.greatest(i + F.col("shift"), F.lit(0))) == F.get("wanted", i)), 1).otherwise(0))
+    length = F.size("wanted")
+    return lines.join(items, "item").join(texts, "form") \
+        .select("form", "item", same.alias("same"), length.alias("length"), (2 * length >= F.size("words")).alias("most")) \
+        .filter((F.col("same") >= OVERLAP * F.col("length")) & (F.col("same") >= F.least("length", F.lit(LEAST)))) \
+        .groupBy("form", "item").agg(F.max(F.col("same") / F.col("length")).alias("overlap"), F.max("length").alias("length"), F.max("most").alias("most"))
+
+
+def _form(text: str) -> Column:
+    """Key of a text's exact content."""
+    return F.unhex(F.md5(F.col(text).cast("binary")))
+
+
+def _split(items: DataFrame, key: str, text: str) -> DataFrame:
+    return items.select(F.col(key).alias("item"), words_of(F.col(text)).alias("wanted"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """Rows of ``docs`` that hold at least half of a benchmark item in place: key, item and share of its words.
 
     Seeds of every position of the items are joined with those of every
-    position of the texts. A hit fixes how the two lie against each other,
-    and all words of the item are then compared, so replaced words cost only
-    their share. Items under 8 words are found where all their words stand in
-    a row. Null texts and those without words have no leaks. Repeated rows
-    give repeated leaks once.
+    position of the texts. A hit fixes how the two lie against each other;
+    hits of one alignment are counted, and then all words of the item are
+    compared, so replaced words cost only their share. At least LEAST words
+    must be in place, or all of an item that has fewer. Null texts and those
+    without words have no leaks. Repeated rows give repeated leaks once;
+    rows without a key are reported under a null key.
     """
-    seeds = stored(benchmark_seeds(items, item_key, item_text), "benchmark-seeds")
-    own = docs.select(F.col(key).alias("doc"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-    length = F.size(words_of(F.col(item_text)))
-    short = {row[0] for row in items.select(length).filter((length > 0) & (length < SPAN)).distinct().collect()}
-    every = [_seeds(F.col("hashes"), kind) for kind in KINDS if kind in MASKS or len(kind) in short]
-    placed = own.select("doc", F.size("hashes").alias("n"), F.posexplode(F.concat(*every)).alias("place", "seed"))
-    word = F.get(_seed_filter(seeds), F.shiftright(F.col("seed").bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
-    hits = placed.filter(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1) \
-        .select("doc", "seed", (F.col("place") % F.col("n")).alias("at"))
-    lines = hits.join(seeds, "seed").select("doc", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
-    lines = stored(lines, "aligned")
-    wanted = items.select(F.col(item_key).alias("item"), words_of(F.col(item_text)).alias("wanted"))
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")) \
-        .join(lines.select("doc").distinct(), "doc", "left_semi").select("doc", words_of(F.col("text")).alias("words"))
-    same = F.aggregate(F.sequence(F.lit(0), F.size("wanted") - 1), F.lit(0), lambda n, i: n + F.when(
-        (i + F.col("shift") >= 0) & (F.get("words", F.greatest(i + F.col("shift"), F.lit(0))) == F.get("wanted", i)), 1).otherwise(0))
-    return lines.join(wanted, "item").join(texts, "doc").select("doc", "item", (same / F.size("wanted")).alias("overlap")) \
-        .groupBy(F.col("doc").alias(key), F.col("item").alias(item_key)).agg(F.max("overlap").alias("overlap")) \
-        .filter(F.col("overlap") >= OVERLAP)
+    leaks = _leaks(docs.select(_form(text).alias("form"), F.col(text).alias("text")), _split(items, item_key, item_text))
+    found = docs.select(F.col(key), _form(text).alias("_form")).join(stored(leaks.withColumnRenamed("form", "_form"), "leaks"), "_form")
+    return found.groupBy(F.col(key), F.col("item").alias(item_key)).agg(F.max("overlap").alias("overlap"))
+
 
+def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
 
-def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaked = stored(find_leaks(docs, items, key, text).select(key).distinct(), "leaked")
-    return docs.join(leaked, key, "left_anti").select(*docs.columns)
+    An item of fewer than LEAST words, such as a name, can stand in any
+    text. It counts only where it makes up at least half of the text.
+    """
+    leaks = _leaks(docs.select(_form(text).alias("form"), F.col(text).alias("text")), _split(items, item_key, item_text))
+    leaked = stored(leaks.filter((F.col("length") >= LEAST) | F.col("most")).select("form").distinct(), "leaked")
+    return docs.join(leaked, _form(text) == leaked["form"], "left_anti")
 
 
 def document_leaks(spark, root: str) -> DataFrame:

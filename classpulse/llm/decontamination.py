@@ -60,14 +60,10 @@ def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     placed = docs.select("form", words_of(F.col("text")).alias("words")).select("form", "words", _placed(F.col("words")).alias("at"))
     known = _seed_filter(seeds)
 
-    def in_benchmark(seed: Column) -> Column:
-        word = F.get(known, F.shiftright(seed.bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
-        return F.when(F.getbit(word, seed.bitwiseAND(63).cast("int")) == 1, seed)
-
-    found = [in_benchmark(_seed(F.col("words"), F.col("at"), kind)) for kind in kinds]
-    hits = placed.select("form", "at", *[seed.alias(f"seed{k}") for k, seed in enumerate(found)]) \
-        .filter(F.coalesce(*[f"seed{k}" for k in range(len(found))]).isNotNull()) \
-        .select("form", "at", F.explode(F.array(*[f"seed{k}" for k in range(len(found))])).alias("seed")).filter("seed is not null")
+    # Each seed is made once and then looked up; outer explodes keep the optimizer from repeating what they explode.
+    word = F.get(known, F.shiftright(F.col("seed").bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
+    hits = placed.select("form", "at", F.explode_outer(F.array(*[_seed(F.col("words"), F.col("at"), kind) for kind in kinds])).alias("seed")) \
+        .filter(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1)
     lines = hits.join(seeds, "seed").groupBy("form", "item", "length", (F.col("at") - F.col("place")).alias("shift")).count()
     lines = stored(lines.filter((F.col("count") > 1) | (F.col("length") < TWICE)).drop("count", "length"), "aligned")
     texts = docs.join(lines.select("form").distinct(), "form", "left_semi").dropDuplicates(["form"]).select("form", words_of(F.col("text")).alias("words"))

@@ -174,12 +174,13 @@ def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list
     return typed.join(courses, "meeting_name", "left").join(roles, "instructor", "left").select(*RESPONSE_COLUMNS)
 
 
-def clean_responses(responses: DataFrame, book: RuleBook, lang: str = "ALL") -> DataFrame:
+def clean_responses(responses: DataFrame, book: RuleBook, lang: str = "ALL", complete: bool = False) -> DataFrame:
     """Read-time cleanup every rating, wall and comment query runs on.
 
     Null comment becomes "", null instructor "Unknown", the domain aliases
     apply again; FR or EN keeps that language only (ALL keeps all); then a
-    row holding any null is dropped, which removes unparsed grades.
+    row holding any null is dropped, which removes unparsed grades. With
+    ``complete`` the caller has done so already.
     """
     lang = (lang or "ALL").upper()
     out = responses.withColumns({
@@ -190,4 +191,4 @@ def clean_responses(responses: DataFrame, book: RuleBook, lang: str = "ALL") ->
         out = out.where(F.col("language") == lang)
     elif lang != "ALL":
         raise ValueError(f"unknown language filter {lang!r}")
-    return out.dropna(subset=RESPONSE_COLUMNS).select(*RESPONSE_COLUMNS)
+    return (out if complete else out.dropna(subset=RESPONSE_COLUMNS)).select(*RESPONSE_COLUMNS)

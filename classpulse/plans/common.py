@@ -1,32 +1,31 @@
 """Shared inputs of the jobs: landed lines, rule sets and clean responses.
 
 Responses are the input of every rating, wall, comment and digest job.
-They are materialised once per data root and session as a Parquet table
-(the response snapshot) in the session's shared checkpoint folder; later
-jobs scan it, or the clean responses stored from it, with column pruning
-and filter pushdown instead of re-deriving responses from the raw lines.
-The snapshot is keyed by the size and modification time of the input
-tables, so new landed data produces a new snapshot.
+They are stored once per data root, as one table with versions in the
+shared checkpoint folder. All jobs of all applications scan that table with
+column pruning and filter pushdown. Its manifest holds the size and
+modification time of the landed tables it was built from, so new landed
+data produces a new version.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.operators.ingest import build_responses, clean_responses
+from classpulse.operators.ingest import RESPONSE_COLUMNS, build_responses, clean_responses
 from classpulse.session import checkpoint_root, table_path
+from classpulse.sources.response_table import read_manifest, stored_responses, write_responses
 from classpulse.sources.rules import RuleBook, load_rules
 from classpulse.sources.tables import read_table
 
 _BOOKS: dict[tuple, RuleBook] = {}
-_SNAPSHOTS: dict[tuple, str] = {}
-_CLEAN: dict[tuple, str] = {}
 
 
-def stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
+def landed_state(spark: SparkSession, root: str, names: list[str]) -> list:
     """Size and modification time of landed tables, read through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -36,7 +35,12 @@ def stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
         fs = path.getFileSystem(conf)
         status = fs.getFileStatus(path)
         parts.append((name, fs.getContentSummary(path).getLength(), status.getModificationTime()))
-    return (spark.sparkContext.applicationId, root, tuple(parts))
+    return [root, parts]
+
+
+def stamp(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """State of landed tables as a key for what this application has derived from them."""
+    return (spark.sparkContext.applicationId, str(landed_state(spark, root, names)))
 
 
 def survey_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -54,37 +58,31 @@ def rule_book(spark: SparkSession, root: str) -> RuleBook:
     return _BOOKS[key]
 
 
-def responses(spark: SparkSession, root: str, families: list[str] | None = None) -> DataFrame:
-    """Responses built from the landed lines.
+def response_table(spark: SparkSession, root: str) -> str:
+    """Folder of the stored response table of a data root, the same one in every application."""
+    return os.path.join(checkpoint_root(spark), "responses", hashlib.sha1(root.encode("utf-8")).hexdigest()[:16])
 
-    All families together are stored once per data root (the response
-    snapshot, sorted by start time within each file so trailing-period
-    filters skip row groups); a subset of families is built directly.
-    """
-    book = rule_book(spark, root)
-    if families:
+
+def current_table(spark: SparkSession, root: str) -> str:
+    """The response table of a data root, built first if the landed tables have changed since its last write."""
+    path, source = response_table(spark, root), json.dumps(landed_state(spark, root, ["survey_answers", "rule_files"]))
+    if read_manifest(spark, path)["source"] != source:
         lines = survey_lines(spark, root)
-        return build_responses(lines.where(lines.family.isin(families)), book)
-    key = stamp(spark, root, ["survey_answers", "rule_files"])
-    if key not in _SNAPSHOTS:
-        built = build_responses(survey_lines(spark, root), book)
-        path = os.path.join(checkpoint_root(spark), "snapshots", f"responses-{uuid.uuid4().hex}")
-        built.sortWithinPartitions("started_at").write.parquet(path)
-        _SNAPSHOTS[key] = path
-    return spark.read.parquet(_SNAPSHOTS[key])
+        write_responses(build_responses(lines, rule_book(spark, root)), path, source=source,
+                        supplied=sorted(r["family"] for r in lines.select("family").distinct().collect()))
+    return path
+
+
+def responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses of all families, from the stored response table."""
+    return stored_responses(spark, current_table(spark, root)).select(*RESPONSE_COLUMNS)
 
 
 def clean(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
-    """Clean responses of both families, stored once from the response snapshot.
+    """Clean responses of all families, from the stored response table.
 
-    Storing them (rather than cleaning on every read) keeps scans pruned to
-    the columns a job uses: the cleanup drops rows with a null in any column,
-    which would otherwise make every scan read all of them.
+    Whether a row is complete is stored with it, so a scan reads only the
+    columns that a job uses, not all of them to look for nulls.
     """
-    key = stamp(spark, root, ["survey_answers", "rule_files"]) + (lang,)
-    if key not in _CLEAN:
-        cleaned = clean_responses(responses(spark, root), rule_book(spark, root), lang)
-        path = os.path.join(checkpoint_root(spark), "snapshots", f"clean-{uuid.uuid4().hex}")
-        cleaned.sortWithinPartitions("started_at").write.parquet(path)
-        _CLEAN[key] = path
-    return spark.read.parquet(_CLEAN[key])
+    rows = stored_responses(spark, current_table(spark, root)).where("complete")
+    return clean_responses(rows, rule_book(spark, root), lang, complete=True)

@@ -15,6 +15,7 @@ from classpulse.operators.ingest import build_responses, clean_responses
 from classpulse.plans.common import clean, rule_book, survey_lines
 from classpulse.session import checkpoint_root
 from classpulse.sources import sinks
+from classpulse.sources.response_table import write_responses
 
 
 def _store(spark: SparkSession, root: str, job: str) -> str:
@@ -66,7 +67,7 @@ def weekly_report(spark: SparkSession, root: str, store: str | None = None,
     book = rule_book(spark, root)
     lines = survey_lines(spark, root).where(F.col("family") == family)
     responses_path = os.path.join(store, "responses")
-    sinks.write_responses(build_responses(lines, book), responses_path, refreshed_at=as_of)
+    write_responses(build_responses(lines, book), responses_path, refreshed_at=as_of)
     stored = sinks.read_responses(spark, responses_path).where(F.col("family") == family)
     digest = digests.low_sessions_digest(clean_responses(stored, book), as_of=as_of)
     return _published(spark, digest, os.path.join(store, "outbox"), "low_sessions", as_of)

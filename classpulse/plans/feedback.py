@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classpulse.operators import ingest, ratings
 from classpulse.plans.common import clean, responses, rule_book, rules, survey_lines
+from classpulse.sources.response_table import stored_responses, write_responses
+from classpulse.sources.survey_csv import read_answer_lines
 from classpulse.sources.tables import read_table
 
 
@@ -33,6 +35,18 @@ def build_responses(spark: SparkSession, root: str) -> DataFrame:
     return responses(spark, root)
 
 
+def import_survey_exports(spark: SparkSession, exports: str, root: str, table: str) -> DataFrame:
+    """From the export files under ``exports`` to the response table at ``table``; returns the responses as stored.
+
+    The rules come from the landed tables under ``root``. Families in the
+    files are replaced in full, others stay.
+    """
+    lines = read_answer_lines(spark, exports)
+    families = sorted(r["family"] for r in lines.select("family").distinct().collect())
+    write_responses(ingest.build_responses(lines, rule_book(spark, root)), table, supplied=families)
+    return stored_responses(spark, table).select(*ingest.RESPONSE_COLUMNS)
+
+
 def clean_responses(spark: SparkSession, root: str) -> DataFrame:
     return clean(spark, root)
 

@@ -50,6 +50,24 @@ def _is_empty(v: Column, kind: Column, schema: Column) -> Column:
             | ((kind == "boolean") & ~_get(v, "$", "boolean")))
 
 
+def _parsed(payload: Column) -> Column:
+    """The value of a text that is exactly one JSON value, else null.
+
+    The parser stops after the first value and ignores what follows. A text
+    with anything behind its value fits neither inside a list of one
+    element nor inside an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), payload, F.lit("}")))
+    return F.when(keyed.isNotNull() & _get(listed, "$[1]", "variant").isNull(), _get(listed, "$[0]", "variant"))
+
+
+def _with_payload(rows: DataFrame, *kept: str) -> DataFrame:
+    """``rows`` with the parsed payload ``_v``; of a key that an object repeats, the last value counts."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.select(*kept, _parsed(F.col("payload")).alias("_v"))
+
+
 def parse_lessons(payloads: DataFrame) -> DataFrame:
     """Resolve the envelope of every lesson payload.
 
@@ -57,8 +75,7 @@ def parse_lessons(payloads: DataFrame) -> DataFrame:
     (array of sprint variants, empty when the payload holds none). The
     variant's schema is computed once per payload and reused by every test.
     """
-    parsed = payloads.select("fetch_id", "user_id", "fetched_at", "payload",
-                             F.try_parse_json(F.col("payload")).alias("_v"))
+    parsed = _with_payload(payloads, "fetch_id", "user_id", "fetched_at", "payload")
     ret = _field(F.col("_v"), "return")
     unwrapped = parsed.select("fetch_id", "user_id", "fetched_at", "payload", "_v",
                               F.coalesce(ret, F.col("_v")).alias("_u"))
@@ -177,8 +194,7 @@ def sprint_cohort_ids(parsed: DataFrame) -> DataFrame:
 
 def roster_lists(rosters: DataFrame) -> DataFrame:
     """Member list of every roster fetch (an empty array when there is none)."""
-    v = F.try_parse_json(F.col("payload"))
-    r = rosters.withColumn("_v", v)
+    r = _with_payload(rosters, "fetch_id", "cohort_id", "fetched_at")
     kind = _kind(F.col("_v"))
     ret = _field(F.col("_v"), "return")
     users = _field(F.col("_v"), "users")

@@ -1,4 +1,4 @@
-"""Stored tables: the response snapshot, the outbox and the time report.
+"""Stored tables: responses under older names, the outbox and the time report.
 
 Writes replace whole partitions (dynamic partition overwrite), so a rerun
 of the same job replaces its own output and leaves the rest in place.
@@ -6,12 +6,11 @@ of the same job replaces its own output and leaves the rest in place.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.operators.ingest import RESPONSE_COLUMNS, RESPONSE_SCHEMA
+from classpulse.sources.response_table import has_versions, stored_responses
 
 # Older names under which stored response tables carry their columns, in
 # the order they are looked for.
@@ -21,27 +20,15 @@ COURSE_ALIASES = ["Masterclass", "MC", "masterclass", "mc", "course"]
 ROLE_ALIASES = ["Animator Role", "Role", "role"]
 
 
-def write_responses(responses: DataFrame, path: str, refreshed_at: dt.datetime | None = None) -> bool:
-    """Replace the families present in ``responses`` and keep the others.
-
-    An empty result leaves the stored table as it was (returns False).
-    Every written row carries the refresh time.
-    """
-    if responses.isEmpty():
-        return False
-    stamp = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    out = responses.select(*RESPONSE_COLUMNS).withColumn(
-        "refreshed_at", F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("family").parquet(path)
-    return True
-
-
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a stored response table, accepting older column names.
 
     Instructor, course and role take the first of their known names present;
     a missing instructor or course column is an error, a missing role null.
+    Of a table with versions, the current one is read.
     """
+    if fmt == "parquet" and has_versions(spark, path):
+        return stored_responses(spark, path).select(*RESPONSE_COLUMNS)
     raw = spark.read.format(fmt).load(path) if fmt != "csv" else \
         spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     cols = raw.columns

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classpulse.operators.ingest import build_responses
 from classpulse.sources.rules import RuleBook
-from classpulse.sources.sinks import write_responses
+from classpulse.sources.response_table import write_responses
 from classpulse.sources.tables import SURVEY_ANSWERS
-from classpulse.streaming.state import exists, read_state, write_batch
+from classpulse.streaming.state import read_state, write_batch
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, store: str, book: RuleBook) -> None:
@@ -33,13 +33,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, book: RuleBook) -
     if not touched:
         return
     lines = read_state(spark, lines_path, SURVEY_ANSWERS).where(F.col("family").isin(touched)).drop("batch_id")
-    path, rebuilt = os.path.join(store, "responses"), build_responses(lines, book)
-    write_responses(rebuilt, path)
-    filled = {r["family"] for r in rebuilt.select("family").distinct().collect()}
-    for family in sorted(set(touched) - filled):
-        own = os.path.join(path, f"family={family}")
-        if exists(spark, own):
-            spark.read.parquet(own).where(F.lit(False)).write.mode("overwrite").parquet(own)
+    write_responses(build_responses(lines, book), os.path.join(store, "responses"), supplied=touched, keep_if_empty=False)
 
 
 def start_refresh(spark: SparkSession, landing: str, store: str, checkpoint: str, book: RuleBook,

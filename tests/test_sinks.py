@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classpulse.operators.ingest import RESPONSE_SCHEMA
-from classpulse.sources import sinks
+from classpulse.sources import response_table, sinks
 
 ROW = ("main", "FR", 1, 1, "L1", "ann@x.test", "m", 10, dt.datetime(2024, 6, 1, 10), 5.0, 4.0, "", "C",
        "Not TechAway", "Expert")
@@ -26,14 +26,42 @@ def responses(spark, family, users):
 
 def test_write_responses_replaces_only_supplied_families(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "responses")
-    assert sinks.write_responses(responses(spark, "main", [1, 2]).unionByName(responses(spark, "lab", [3])), path)
-    assert sinks.write_responses(responses(spark, "main", [4]), path)
-    assert not sinks.write_responses(responses(spark, "lab", []), path)
-    stored = spark.read.parquet(path)
+    assert response_table.write_responses(responses(spark, "main", [1, 2]).unionByName(responses(spark, "lab", [3])), path)
+    assert response_table.write_responses(responses(spark, "main", [4]), path)
+    assert not response_table.write_responses(responses(spark, "lab", []), path)
+    stored = response_table.stored_responses(spark, path)
     assert sorted((r["family"], r["user_id"]) for r in stored.collect()) == [("lab", 3), ("main", 4)]
     assert stored.where(F.col("refreshed_at").isNull()).count() == 0
 
 
+def test_readers_see_whole_versions(spark):
+    """Rows read before a write stay readable; a write that fails, or that another one overtook, changes nothing."""
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "responses")
+    assert response_table.stored_responses(spark, path).count() == 0
+    response_table.write_responses(responses(spark, "main", [1, 2]), path, source="first")
+    before = response_table.stored_responses(spark, path)
+    failing = responses(spark, "main", [7]).withColumn("comment", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        response_table.write_responses(failing, path)
+    manifest = response_table.read_manifest(spark, path)
+    assert manifest["version"] == 1 and manifest["source"] == "first"
+    response_table.write_responses(responses(spark, "main", [3]), path)
+    assert sorted(r["user_id"] for r in before.collect()) == [1, 2]
+    assert [r["user_id"] for r in sinks.read_responses(spark, path).collect()] == [3]
+    with pytest.raises(RuntimeError):
+        response_table._publish(spark, path, manifest | {"version": 2})
+
+
+def test_supplied_families_without_rows_become_empty(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "responses")
+    response_table.write_responses(responses(spark, "main", [1]).unionByName(responses(spark, "lab", [2])), path)
+    response_table.write_responses(responses(spark, "main", [3]), path, supplied=["main", "lab"])
+    assert [r["user_id"] for r in sinks.read_responses(spark, path).collect()] == [3]
+    assert not response_table.write_responses(responses(spark, "main", []), path, supplied=["main"])
+    assert response_table.write_responses(responses(spark, "main", []), path, supplied=["main"], keep_if_empty=False)
+    assert sinks.read_responses(spark, path).count() == 0
+
+
 def test_read_responses_takes_older_names(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "older")
     older = responses(spark, "main", [1]).withColumnsRenamed(

@@ -116,7 +116,7 @@ class Runs:
     def features(self) -> np.ndarray:
         found = [features(self.word(k - 1, row), self.word(k, row), self.word(k + 1, row))
                  for k, row in zip(self.at.tolist(), self.rows[self.at].tolist())]
-        return np.array(found, np.int64).reshape(len(found), -1)
+        return np.array(found or np.zeros((0, len(features("", "", "")))), np.int64)
 
 
 class Chain:

@@ -106,6 +106,7 @@ def test_the_chain_adds_what_runs_together(spark, tmp_path):
     assert all(got[k].spans.count(":") == (2 if k % 3 else 0) for k in range(len(texts)))
 
 
-def test_empty_table(spark, tmp_path):
-    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    assert pii.document_personal_data(spark, str(tmp_path)).collect() == []
+@pytest.mark.parametrize("texts", [[], ["no digits at all", None, ""]])
+def test_tables_without_any_personal_data(spark, tmp_path, texts):
+    spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.spans for r in pii.document_personal_data(spark, str(tmp_path)).collect()] == [""] * len(texts)

@@ -52,21 +52,27 @@ def _seed_filter(seeds: DataFrame) -> Column:
                                  lambda x: x["bits"]).alias("filter")).scalar()
 
 
+def _may_hold(known: Column, value: Column) -> Column:
+    """Whether a hash can be among those that a filter was made from."""
+    word = F.get(known, F.shiftright(value.bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
+    return F.getbit(word, value.bitwiseAND(63).cast("int")) == 1
+
+
 def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Leaks (form, item, overlap, whether the item makes up half of the text) of ``docs`` (form, text) and ``items`` (item, wanted)."""
     seeds = stored(benchmark_seeds(items), "benchmark-seeds")
     short = {row[0] for row in items.select(F.size("wanted")).filter(F.size("wanted").between(1, 2)).distinct().collect()}
     kinds = [kind for kind, mask in enumerate(MASKS) if len(mask) > 2 or len(mask) in short]
     placed = docs.select("form", words_of(F.col("text")).alias("words")).select("form", "words", _placed(F.col("words")).alias("at"))
-    known = _seed_filter(seeds)
-
     # Each seed is made once and then looked up; outer explodes keep the optimizer from repeating what they explode.
-    word = F.get(known, F.shiftright(F.col("seed").bitwiseAND(_FILTER_BITS - 1), 6).cast("int"))
     hits = placed.select("form", "at", F.explode_outer(F.array(*[_seed(F.col("words"), F.col("at"), kind) for kind in kinds])).alias("seed")) \
-        .filter(F.getbit(word, F.col("seed").bitwiseAND(63).cast("int")) == 1)
+        .filter(_may_hold(_seed_filter(seeds), F.col("seed")))
     lines = hits.join(seeds, "seed").groupBy("form", "item", "length", (F.col("at") - F.col("place")).alias("shift")).count()
     lines = stored(lines.filter((F.col("count") > 1) | (F.col("length") < TWICE)).drop("count", "length"), "aligned")
-    texts = docs.join(lines.select("form").distinct(), "form", "left_semi").dropDuplicates(["form"]).select("form", words_of(F.col("text")).alias("words"))
+    # Only texts with an alignment are shuffled, and a few that share their place in the filter.
+    hit = stored(lines.select("form").distinct(), "aligned-texts")
+    may_hit = _may_hold(_seed_filter(hit.select(F.xxhash64("form").alias("seed"))), F.xxhash64("form"))
+    texts = docs.filter(may_hit).join(hit, "form", "left_semi").dropDuplicates(["form"]).select("form", words_of(F.col("text")).alias("words"))
     same = F.aggregate(F.sequence(F.lit(0), F.size("wanted") - 1), F.lit(0), lambda n, i: n + F.when(
         (i + F.col("shift") >= 0) & (F.get("words", F.greatest(i + F.col("shift"), F.lit(0))) == F.get("wanted", i)), 1).otherwise(0))
     length = F.size("wanted")

@@ -98,13 +98,15 @@ def track_scorecard(df: DataFrame) -> DataFrame:
 
 
 def track_level_mean(df: DataFrame, track: str, level: str | None = None) -> DataFrame:
-    """One track's mean content grade at a level, as the lab page asks for it.
+    """One track's mean content grade at a level, as the lab page asks for it; always one row.
 
     With no level given the page shows the lowest level of the track in
-    string order (not the track's overall mean); that behaviour is kept.
+    string order (not the track's overall mean). Without any response the mean
+    is null.
     """
-    means = track_level_means(df).where((F.col("track") == track) & F.col("level").isNotNull())
+    own = df.where(F.col("track") == track).withColumn("level", level_of(F.col("course"))).where(F.col("level").isNotNull())
     if level is not None:
-        return means.where(F.col("level") == level).select("track", "level", "mean")
-    return means.groupBy("track").agg(F.min_by(F.struct("level", "mean"), F.col("level")).alias("m")) \
-        .select("track", F.col("m.level").alias("level"), F.col("m.mean").alias("mean"))
+        own = own.where(F.col("level") == level)
+    means = own.groupBy("level").agg(round2(F.sum("content_grade") / F.count(F.lit(1))).alias("mean"))
+    lowest = means.agg(F.min(F.struct("level", "mean")).alias("own"))
+    return lowest.select(F.lit(track).alias("track"), F.coalesce("own.level", F.lit(level).cast("string")).alias("level"), F.col("own.mean").alias("mean"))

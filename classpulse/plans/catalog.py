@@ -22,3 +22,7 @@ def track_level_means(spark: SparkSession, root: str) -> DataFrame:
 
 def track_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return catalog.track_scorecard(clean(spark, root))
+
+
+def track_level_mean(spark: SparkSession, root: str, track: str = "TECHFORALL", level: str | None = "0") -> DataFrame:
+    return catalog.track_level_mean(clean(spark, root), track, level)

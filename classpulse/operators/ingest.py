@@ -111,18 +111,14 @@ def instructor_roles(raw: DataFrame, book: RuleBook, raw_col: str = "meeting_ani
                              display_name(F.col("instructor")).alias("display_name"))
 
 
-def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list[str] | None = None) -> DataFrame:
-    """One typed, enriched response per (family, user_id, meeting_name).
+def first_values(lines: DataFrame, book: RuleBook, answer_date_families: list[str]) -> DataFrame:
+    """Per (family, user_id, meeting_name), the first non-null value of every column and the first answer of every type.
 
-    ``answer_date_families`` are the families whose starts come from the
-    answer date; computed from the lines when not given.
+    ``lines`` have their null tokens replaced already.
     """
-    if answer_date_families is None:
-        answer_date_families = families_using_answer_date(lines)
-    t = with_null_tokens(lines)
     start_text = F.when(F.col("family").isin(answer_date_families) if answer_date_families else F.lit(False),
                         F.col("survey_answer_date")).otherwise(F.col("meeting_start_date"))
-    prepared = t.where(F.col("user_id").isNotNull()).select(
+    prepared = lines.select(
         "family", "user_id",
         F.coalesce(F.col("meeting_name"), F.lit(MISSING)).alias("meeting_name"),
         F.col("locale").alias("language"), "cohort_id", F.col("user_fullname").alias("user_name"),
@@ -145,14 +141,31 @@ def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list
             F.max(F.coalesce(is_kind, F.lit(False))).alias(f"{kind}_present"),
         ]
 
-    grouped = prepared.groupBy("family", "user_id", "meeting_name").agg(
+    return prepared.groupBy("family", "user_id", "meeting_name").agg(
         *[first_nonnull(c) for c in ["language", "cohort_id", "user_name", "instructor", "meeting_id", "start_text"]],
         *first_answer("instructor_grade"), *first_answer("content_grade"), *first_answer("comment"),
     )
+
+
+def answer_texts() -> tuple[Column, Column, Column]:
+    """Instructor grade, content grade and comment of a key as text, from its first answers."""
     ig_text = F.coalesce(F.col("instructor_grade_first"), F.lit(""))
-    ct_text = F.when(F.col("content_grade_present"), F.coalesce(F.col("content_grade_first"), F.lit(""))) \
-        .otherwise(ig_text)
+    ct_text = F.when(F.col("content_grade_present"), F.coalesce(F.col("content_grade_first"), F.lit(""))).otherwise(ig_text)
     cm_text = F.when(F.col("comment_present"), F.coalesce(F.col("comment_first"), F.lit(""))).otherwise(F.lit(""))
+    return ig_text, ct_text, cm_text
+
+
+def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list[str] | None = None) -> DataFrame:
+    """One typed, enriched response per (family, user_id, meeting_name).
+
+    ``answer_date_families`` are the families whose starts come from the
+    answer date; computed from the lines when not given.
+    """
+    if answer_date_families is None:
+        answer_date_families = families_using_answer_date(lines)
+    t = with_null_tokens(lines)
+    grouped = first_values(t.where(F.col("user_id").isNotNull()), book, answer_date_families)
+    ig_text, ct_text, cm_text = answer_texts()
     shaped = grouped.where(F.col("instructor_grade_present")).select(
         "family", "language", "cohort_id", "user_id", "user_name", "instructor", "meeting_name", "meeting_id",
         parse_day_first(F.col("start_text")).alias("started_at"),
@@ -174,6 +187,28 @@ def build_responses(lines: DataFrame, book: RuleBook, answer_date_families: list
     return typed.join(courses, "meeting_name", "left").join(roles, "instructor", "left").select(*RESPONSE_COLUMNS)
 
 
+def dropped_responses(lines: DataFrame, book: RuleBook) -> DataFrame:
+    """Every (family, user_id, meeting_name) of the lines without a clean response, with the first reason that holds.
+
+    ``lines`` counts a key's distinct lines. Lines without a learner form
+    keys of their own.
+    """
+    t = with_null_tokens(lines)
+    key = ["family", "user_id", "meeting_name"]
+    grouped = first_values(t, book, families_using_answer_date(lines))
+    ig_text, ct_text, _ = answer_texts()
+    reason = F.when(F.col("user_id").isNull(), "no_learner") \
+        .when(~F.col("instructor_grade_present"), "no_instructor_grade") \
+        .when(F.col("cohort_id").isNull() | F.col("user_name").isNull() | F.col("meeting_id").isNull() | F.col("language").isNull(), "missing_metadata") \
+        .when(parse_day_first(F.col("start_text")).isNull(), "bad_start") \
+        .when(parse_decimal(ig_text).isNull() | parse_decimal(ct_text).isNull(), "bad_grade")
+    dropped = grouped.select(*key, reason.alias("reason")).where(F.col("reason").isNotNull())
+    counts = t.select("family", "user_id", F.coalesce(F.col("meeting_name"), F.lit(MISSING)).alias("meeting_name"), "export_file", "line_no") \
+        .distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("lines"))
+    same = [dropped[c].eqNullSafe(counts[c]) for c in key]
+    return dropped.join(counts, same).select(*[dropped[c] for c in key], "reason", "lines")
+
+
 def clean_responses(responses: DataFrame, book: RuleBook, lang: str = "ALL", complete: bool = False) -> DataFrame:
     """Read-time cleanup every rating, wall and comment query runs on.
 

@@ -47,6 +47,10 @@ def import_survey_exports(spark: SparkSession, exports: str, root: str, table: s
     return stored_responses(spark, table).select(*ingest.RESPONSE_COLUMNS)
 
 
+def dropped_responses(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.dropped_responses(survey_lines(spark, root), rule_book(spark, root))
+
+
 def clean_responses(spark: SparkSession, root: str) -> DataFrame:
     return clean(spark, root)
 

@@ -29,6 +29,8 @@ RECALIBRATION_PCT = 30
 BAND_PCT = 15
 # Learner ids per numbering range when positions within a request are assigned.
 ID_RANGE_BITS = 16
+# Histogram buckets per factor e of a time; neighbouring borders lie about 3% apart.
+BUCKETS_PER_E = 32
 POOL_COLUMNS = ["generation", "request_id", "learner_pos", "user_id", "is_seed", "sprint_pos", "module_pos",
                 "module_id", "module_name", "user_time_spent", "module_duration", "recommended_minutes",
                 "exercises"]
@@ -231,24 +233,24 @@ class Pool:
         return calibration_summary(self.module_report(), self.last(self.seen), self.cohort_sizes())
 
 
-def _median(valid: DataFrame) -> DataFrame:
-    """Exact median of valid times per module without buffering a module's values.
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of a positive ``value`` per ``key``, without a task that holds all values of a key.
 
-    Times are first counted per (module, value) with map-side combining;
-    cumulative counts over a module's distinct values then locate the one
-    or two middle values.
+    A histogram with buckets of equal ratio (a bounded number per key) tells
+    which bucket or two hold the middle ranks. Only the distinct values in
+    those buckets are sorted, each bucket on its own.
     """
-    counts = valid.groupBy("module_id", "t").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("module_id").orderBy("t")
-    cum = counts.withColumn("hi", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("n", F.sum("c").over(Window.partitionBy("module_id"))) \
-        .withColumn("lo", F.col("hi") - F.col("c") + 1)
-    lower_rank = F.floor((F.col("n") + 1) / 2)
-    upper_rank = F.floor(F.col("n") / 2) + 1
-    picks = cum.select("module_id",
-                       F.when((F.col("lo") <= lower_rank) & (lower_rank <= F.col("hi")), F.col("t")).alias("a"),
-                       F.when((F.col("lo") <= upper_rank) & (upper_rank <= F.col("hi")), F.col("t")).alias("b"))
-    return picks.groupBy("module_id").agg(((F.max("a") + F.max("b")) / 2).alias("median"))
+    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("c")) \
+        .withColumn("bucket", F.floor(F.log(value) * BUCKETS_PER_E))
+    sizes = counts.groupBy(key, "bucket").agg(F.sum("c").alias("size"))
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = sizes.withColumn("before", F.sum("size").over(Window.partitionBy(key).orderBy("bucket")) - F.col("size")) \
+        .withColumn("n", F.sum("size").over(Window.partitionBy(key))) \
+        .where((F.col("before") < upper) & (F.col("before") + F.col("size") >= lower)).drop("size")
+    last = F.col("before") + F.sum("c").over(Window.partitionBy(key, "bucket").orderBy(value))
+    ranked = counts.join(middle, [key, "bucket"]).withColumn("hi", last).withColumn("lo", F.col("hi") - F.col("c") + 1)
+    at = lambda rank: F.max(F.when((F.col("lo") <= rank) & (rank <= F.col("hi")), F.col(value)))
+    return ranked.groupBy(key).agg(((at(lower) + at(upper)) / 2).alias("median"))
 
 
 def module_time_report(observations: DataFrame) -> DataFrame:
@@ -261,7 +263,7 @@ def module_time_report(observations: DataFrame) -> DataFrame:
         .select("module_id", F.col("user_time_spent").alias("t"))
     stats = valid.groupBy("module_id").agg(
         F.avg("t").alias("avg"), F.min("t").alias("min"), F.max("t").alias("max"), F.count(F.lit(1)).alias("n"))
-    joined = meta.join(stats, "module_id", "left").join(_median(valid), "module_id", "left")
+    joined = meta.join(stats, "module_id", "left").join(exact_median(valid, "module_id", "t"), "module_id", "left")
     rec = F.col("m.recommended_minutes")
     avg_r = round1(F.col("avg"))
     usable = avg_r.isNotNull() & (rec != 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.dates import DEFAULT_AS_OF, between_days, short_label, since
 from classpulse.functions.scores import grade_label, round2
 from classpulse.functions.text import display_name, strip_ws, word_count
-from classpulse.operators.sequence import bucketed_positions, rank_rows
+from classpulse.operators.sequence import bucketed_positions, rank_rows, sorted_positions
 
 NEGATIVE_GRADE = 3
 MIN_WORDS = 3
@@ -102,7 +102,8 @@ def comment_search(df: DataFrame, start: dt.datetime | None = None, end: dt.date
     hits = df.where(between_days(F.col("started_at"), start, end)
                     & F.col("content_grade").isin([float(g) for g in selected])
                     & (word_count(F.col("comment")) > min_words)).select(*LISTING_COLUMNS)
-    ranked = bucketed_positions(hits, group or [], _day_bucket_desc(), _newest_first())
+    ranked = bucketed_positions(hits, group, _day_bucket_desc(), _newest_first()) if group \
+        else sorted_positions(hits, _newest_first())
     return ranked.select(*LISTING_COLUMNS, "position")
 
 
@@ -141,7 +142,7 @@ def low_rated_sessions(df: DataFrame, days: int = 7, threshold: float = 4.0, min
         F.min_by(F.struct("course", "instructor"), order).alias("first"),
         F.min("started_at").alias("started_at"),
     ).where(F.col("mean") < threshold)
-    ranked = rank_rows(agg, [F.col("mean").asc(), F.col("responses").desc(), F.col("meeting_id").asc()])
+    ranked = sorted_positions(agg, [F.col("mean").asc(), F.col("responses").desc(), F.col("meeting_id").asc()])
     return ranked.select("meeting_id", F.col("first.course").alias("course"),
                          F.col("first.instructor").alias("instructor"), "started_at", "mean", "responses",
                          "position")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.dates import DEFAULT_AS_OF, short_label, since
 from classpulse.functions.scores import round2
 from classpulse.functions.text import strip_ws, word_count
-from classpulse.operators.sequence import rank_rows
+from classpulse.operators.sequence import rank_rows, sorted_positions
 
 RECENT_DAYS = 30
 INSTRUCTOR_MIN_SESSIONS = 20
@@ -67,8 +67,10 @@ def leaderboard(df: DataFrame, key: str, grade: str, min_sessions: int | None,
     stats = entity_stats(src, [key], [grade], as_of)
     if min_sessions is not None:
         stats = stats.where(F.col("sessions") >= min_sessions)
-    ranked = rank_rows(stats.select(key, F.col(f"mean_{grade}").alias("mean"), "sessions"),
-                       [F.col("mean").desc(), F.col(key).asc()], name="rank")
+    # Titles that no rule matches are courses too, so courses grow with the answers; instructors don't.
+    number = sorted_positions if key == "course" else rank_rows
+    ranked = number(stats.select(key, F.col(f"mean_{grade}").alias("mean"), "sessions"),
+                    [F.col("mean").desc(), F.col(key).asc()], name="rank")
     return ranked.select("rank", key, "mean", "sessions")
 
 

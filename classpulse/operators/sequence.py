@@ -1,8 +1,9 @@
 """Positions (1..n) in a stated order.
 
-Two shapes occur. Ranks of entities (instructors, courses, modules) are
-taken over an aggregate with one row per entity, so a plain window is
-enough. Positions of individual responses within a group (an instructor's
+Three shapes occur. Ranks of entities that stay few (instructors, modules)
+are taken over an aggregate with one row per entity, so a plain window is
+enough. Ranks over everything that grows with the answers (sessions, course
+titles, found comments) come from a distributed sort. Positions of individual responses within a group (an instructor's
 comments, a session's negatives) can be large and skewed, so they are
 numbered in coarse, order-compatible buckets (days): a local row number per
 bucket plus the count of rows in earlier buckets of the same group. No task
@@ -14,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classpulse.session import stored_copy
+
+# monotonically_increasing_id holds the partition above these bits and the row within it below.
+ROW_BITS = 33
+
 
 def rank_rows(df: DataFrame, order: list[Column], group: list[str] | None = None,
               name: str = "position") -> DataFrame:
@@ -26,6 +32,26 @@ def rank_rows(df: DataFrame, order: list[Column], group: list[str] | None = None
     return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
+def sorted_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Row number by ``order`` over all rows, however many there are.
+
+    The rows are dealt out by ranges of the whole sort key and sorted within
+    each range. A row's number is its place there plus the sizes of the
+    ranges before, so the only ordered scan in one task is over one row per
+    range. The sorted rows are stored first: Spark samples the borders anew
+    on every run.
+    """
+    tmp_id, tmp_part, tmp_n, tmp_off = "_pos_id", "_pos_part", "_pos_n", "_pos_offset"
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(tmp_id, F.monotonically_increasing_id())
+    placed = stored_copy(placed, "sorted").withColumn(tmp_part, F.shiftright(tmp_id, ROW_BITS))
+    sizes = placed.groupBy(tmp_part).agg(F.count(F.lit(1)).alias(tmp_n))
+    before = Window.orderBy(tmp_part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(tmp_part, F.coalesce(F.sum(tmp_n).over(before), F.lit(0)).alias(tmp_off))
+    place = F.col(tmp_id).bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return placed.join(offsets, tmp_part).withColumn(name, (F.col(tmp_off) + place + 1).cast("bigint")) \
+        .drop(tmp_id, tmp_part, tmp_off)
+
+
 def bucketed_positions(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
                        name: str = "position") -> DataFrame:
     """Row number by ``order`` within ``group`` without one task per group.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.operators import ingest, ratings
+from classpulse.operators import adjusted_scores, ingest, ratings
 from classpulse.plans.common import clean, responses, rule_book, rules, survey_lines
 from classpulse.sources.response_table import stored_responses, write_responses
 from classpulse.sources.survey_csv import read_answer_lines
@@ -144,6 +144,11 @@ def instructor_response_rate(spark: SparkSession, root: str) -> DataFrame:
                                             session_scores(spark, root))
 
 
+def instructor_adjusted_scores(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
+    """Fair instructor scores: mean grades corrected for the courses they teach and for how their learners grade."""
+    return adjusted_scores.instructor_adjusted_scores(clean(spark, root), penalty)
+
+
 def grade_band_counts(spark: SparkSession, root: str) -> DataFrame:
     return ratings.grade_band_counts(clean(spark, root))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: wall-clock timestamps in UTC, adaptive
 # execution for runtime re-planning (partition coalescing, skew splits,
@@ -60,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a landed table under a data root."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint location and read it back.
+
+    Later readers see fixed rows, and a lost executor repeats nothing from before.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "steps", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.operators import calibration as C
+from classpulse.operators import learners
 from classpulse.sources import payloads as P
-from classpulse.plans.common import stamp
+from classpulse.plans.common import clean, stamp, survey_lines
 from classpulse.session import checkpoint_root
 from classpulse.sources.sinks import write_time_report
 from classpulse.sources.tables import read_table
@@ -136,6 +137,13 @@ def module_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return C.module_abandonment(p.last(p.observations))
 
 
+def learner_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance, survey answers and learning time of every learner, to find those who fall silent or behind."""
+    return learners.learner_overview(
+        read_table(spark, root, "session_attendance"), survey_lines(spark, root), clean(spark, root),
+        read_table(spark, root, "lesson_payloads"), lesson_inputs(spark, root).flat)
+
+
 def export_time_report(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the module report, the summary and the cohort sizes as JSON with nulls kept; returns the report.
 

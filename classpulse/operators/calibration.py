@@ -146,6 +146,45 @@ def listings(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
     return ranked.withColumn("learner_pos", F.col("learner_pos") - 1)
 
 
+def requested_cohorts(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
+    """Cohorts each request asks for, itself or through its learner's sprints: (request_id, generation, order, cohort_id)."""
+    by_user = requests.where(F.col("action") == "user").withColumnRenamed("target", "user_id") \
+        .join(inputs.payload_cohorts(), "user_id")
+    by_cohort = requests.where(F.col("action") == "cohort").withColumnRenamed("target", "cohort_id")
+    columns = ["request_id", "generation", "order", "cohort_id"]
+    return by_user.select(*columns).unionByName(by_cohort.select(*columns))
+
+
+def first_requests(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
+    """Per generation, the request that adds each learner with a payload: the first one to list them.
+
+    Only the first request of a cohort can add its members, so each cohort
+    is expanded once per generation, however often it is asked for.
+    """
+    first = requested_cohorts(requests, inputs).groupBy("generation", "cohort_id").agg(
+        F.min_by("request_id", "order").alias("request_id"), F.min("order").alias("order"))
+    members = first.join(inputs.members.select("cohort_id", "user_id"), "cohort_id") \
+        .select("generation", "user_id", "request_id", "order", F.lit(False).alias("is_seed"))
+    seeds = requests.where(F.col("action") == "user").select(
+        "generation", F.col("target").alias("user_id"), "request_id", "order", F.lit(True).alias("is_seed"))
+    listed = seeds.unionByName(members).join(inputs.chosen_payloads(), "user_id")
+    return listed.groupBy("generation", "user_id").agg(
+        F.min_by(F.struct("request_id", "is_seed", "fetch_id", "order"),
+                 F.struct(F.col("order"), ~F.col("is_seed"))).alias("a")).select("generation", "user_id", "a.*")
+
+
+def with_learner_pos(first: DataFrame, requests: DataFrame, inputs: LessonInputs) -> DataFrame:
+    """Add each learner's position in the listing of the request that adds them.
+
+    A request's own learner is always first. Other positions need the whole
+    listing, so only requests that add members of a cohort are listed.
+    """
+    adding = first.where(~F.col("is_seed")).select("request_id").distinct()
+    places = listings(requests.join(adding, "request_id", "left_semi"), inputs).select("request_id", "user_id", "learner_pos")
+    return first.join(places, ["request_id", "user_id"], "left") \
+        .withColumn("learner_pos", F.coalesce(F.col("learner_pos"), F.lit(0)).cast("bigint"))
+
+
 def registered_cohorts(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
     """(generation, cohort_id) registered by user or cohort requests."""
     chosen = inputs.chosen_payloads().select(F.col("user_id").alias("seed"))
@@ -160,15 +199,15 @@ def registered_cohorts(requests: DataFrame, inputs: LessonInputs) -> DataFrame:
 class Pool:
     """The calibration pool as tables derived from the requests and the landed payloads.
 
-    ``requests``: valid requests with generation and order; ``listed``: the
-    learners each request lists; ``seen``: (generation, learner) with the
-    request that added it; ``observations``: surviving module observations
+    ``requests``: valid requests with generation and order; ``first``:
+    (generation, learner) with the request that adds it; ``seen``: the same
+    with the learner's position in that request; ``observations``: surviving module observations
     of every generation (with their request order); ``registered``:
     (generation, cohort) registrations; ``generations``: one row holding the
     last generation.
     """
 
-    TABLES = ["requests", "listed", "seen", "observations", "registered", "generations"]
+    TABLES = ["requests", "first", "seen", "observations", "registered", "generations"]
 
     def __init__(self, inputs: LessonInputs, **tables: DataFrame):
         self.inputs = inputs
@@ -181,16 +220,8 @@ class Pool:
         so later tables read it instead of recomputing its lineage."""
         keep = keep or (lambda name, df: df)
         requests = keep("requests", valid_requests(pool_requests))
-        listed = keep("listed", listings(requests, inputs))
-        chosen = inputs.chosen_payloads()
-        with_payload = listed.join(chosen, "user_id")
-        first = with_payload.groupBy("generation", "user_id").agg(
-            F.min_by(F.struct("request_id", "learner_pos", "is_seed", "fetch_id", "order"),
-                     F.struct("order", "learner_pos")).alias("a"))
-        seen = keep("seen", first.select(
-            "generation", "user_id", F.col("a.request_id").alias("request_id"),
-            F.col("a.learner_pos").alias("learner_pos"), F.col("a.is_seed").alias("is_seed"),
-            F.col("a.fetch_id").alias("fetch_id"), F.col("a.order").alias("order")))
+        first = keep("first", first_requests(requests, inputs))
+        seen = keep("seen", with_learner_pos(first, requests, inputs))
         obs = seen.join(inputs.flat.drop("user_id"), "fetch_id")
         removals = requests.where(F.col("action") == "remove_module").groupBy(
             "generation", F.col("target").alias("module_id")).agg(F.max("order").alias("removed"))
@@ -198,7 +229,7 @@ class Pool:
             .where(F.col("removed").isNull() | (F.col("removed") < F.col("order"))) \
             .select(*POOL_COLUMNS, "order")
         generations = requests.agg(F.count_if(F.col("action") == "clear").alias("last_generation"))
-        return cls(inputs, requests=requests, listed=listed, seen=seen, observations=keep("observations", observations),
+        return cls(inputs, requests=requests, first=first, seen=seen, observations=keep("observations", observations),
                    registered=keep("registered", registered_cohorts(requests, inputs)),
                    generations=keep("generations", generations))
 
@@ -212,13 +243,11 @@ class Pool:
 
     def pending(self) -> DataFrame:
         """Listed learners not yet seen in their generation when the request applies."""
-        first_listing = self.seen.select("generation", "user_id", F.col("request_id").alias("first_request"))
-        chosen = self.inputs.chosen_payloads().select("user_id").withColumn("has_payload", F.lit(True))
-        rows = self.listed.join(chosen, "user_id", "left") \
-            .withColumn("has_payload", F.coalesce(F.col("has_payload"), F.lit(False))) \
-            .join(first_listing, ["generation", "user_id"], "left")
-        pend = rows.where(~F.col("has_payload") | (F.col("first_request") == F.col("request_id")))
-        return pend.select("request_id", "user_id", "has_payload")
+        added = self.first.select("request_id", "user_id", F.lit(True).alias("has_payload"))
+        # Learners without a payload are never added, so they stay pending in every request that lists them.
+        absent = self.inputs.members.join(self.inputs.chosen_payloads(), "user_id", "left_anti").select("cohort_id", "user_id")
+        waiting = requested_cohorts(self.requests, self.inputs).join(absent, "cohort_id").select("request_id", "user_id").distinct()
+        return added.unionByName(waiting.withColumn("has_payload", F.lit(False)))
 
     def cohort_sizes(self) -> DataFrame:
         registered = self.last(self.registered).select("cohort_id").distinct()

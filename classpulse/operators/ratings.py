@@ -19,6 +19,7 @@ from classpulse.functions.dates import DEFAULT_AS_OF, short_label, since
 from classpulse.functions.scores import round2
 from classpulse.functions.text import strip_ws, word_count
 from classpulse.operators.sequence import rank_rows, sorted_positions
+from classpulse.session import stored_copy
 
 RECENT_DAYS = 30
 INSTRUCTOR_MIN_SESSIONS = 20
@@ -36,15 +37,20 @@ def entity_stats(df: DataFrame, keys: list[str], grades: list[str], as_of: dt.da
     first = [F.count(F.lit(1)).alias("n"), F.count_if(recent).alias("n30")]
     for g in grades:
         first += [F.sum(g).alias(f"s_{g}"), F.sum(F.when(recent, F.col(g))).alias(f"s30_{g}")]
-    per_session = df.groupBy(*keys, "meeting_id").agg(*first)
+    return session_totals(df.groupBy(*keys, "meeting_id").agg(*first), keys, grades)
+
+
+def session_totals(per_session: DataFrame, keys: list[str], grades: list[str], smallest: list[str] | None = None) -> DataFrame:
+    """Counts and means per key from one row per key and session; of ``smallest`` columns the smallest value."""
     second = [
         F.sum("n").alias("responses"), F.count(F.lit(1)).alias("sessions"),
         F.sum("n30").alias("responses_30d"), F.count_if(F.col("n30") > 0).alias("sessions_30d"),
     ]
     for g in grades:
         second += [F.sum(f"s_{g}").alias(f"s_{g}"), F.sum(f"s30_{g}").alias(f"s30_{g}")]
+    second += [F.min(c).alias(c) for c in smallest or []]
     per_key = per_session.groupBy(*keys).agg(*second)
-    out = [*keys, "responses", "sessions", "responses_30d", "sessions_30d"]
+    out = [*keys, *(smallest or []), "responses", "sessions", "responses_30d", "sessions_30d"]
     cols = [F.col(c) for c in out]
     for g in grades:
         cols.append(round2(F.col(f"s_{g}") / F.col("responses")).alias(f"mean_{g}"))
@@ -52,6 +58,29 @@ def entity_stats(df: DataFrame, keys: list[str], grades: list[str], as_of: dt.da
     return per_key.select(*cols)
 
 
+def stats_by_grain(df: DataFrame, grains: list[list[str]], grades: list[str], as_of: dt.datetime = DEFAULT_AS_OF,
+                   smallest: list[str] | None = None) -> list[DataFrame]:
+    """``entity_stats`` for several groupings, from one scan of the responses.
+
+    The responses are summed once per session and all keys; grouping sets
+    derive every grouping from those sums. The result, one row per key, is
+    stored, so whatever ranks or joins it doesn't read the responses again.
+    """
+    keys = sorted({k for grain in grains for k in grain})
+    recent = since(F.col("started_at"), as_of, RECENT_DAYS)
+    sums = {"n": F.lit(1), "n30": F.when(recent, 1).otherwise(0)}
+    for g in grades:
+        sums |= {f"s_{g}": F.col(g), f"s30_{g}": F.when(recent, F.col(g))}
+    least = [F.min(c).alias(c) for c in smallest or []]
+    cells = df.groupBy(*keys, "meeting_id").agg(*[F.sum(c).alias(name) for name, c in sums.items()], *least)
+    # Spark's grouping id has one bit per column, the first one highest, set where a grouping leaves the column out.
+    ids = [int("".join("0" if k in grain else "1" for k in keys) + "0", 2) for grain in grains]
+    per_session = cells.groupingSets([[*grain, "meeting_id"] for grain in grains], *keys, "meeting_id").agg(
+        F.grouping_id().alias("grain"), *[F.sum(name).alias(name) for name in sums], *least)
+    stats = stored_copy(session_totals(per_session, ["grain", *keys], grades, smallest), "ratings")
+    return [stats.where(F.col("grain") == i).drop("grain", *[k for k in keys if k not in grain]) for i, grain in zip(ids, grains)]
+
+
 def recent_only(df: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = RECENT_DAYS) -> DataFrame:
     return df.where(since(F.col("started_at"), as_of, days))
 
@@ -64,13 +93,16 @@ def leaderboard(df: DataFrame, key: str, grade: str, min_sessions: int | None,
     (all-time boards) keeps keys with that many sessions.
     """
     src = recent_only(df, as_of, recent_days) if recent_days else df
-    stats = entity_stats(src, [key], [grade], as_of)
-    if min_sessions is not None:
-        stats = stats.where(F.col("sessions") >= min_sessions)
+    return board(entity_stats(src, [key], [grade], as_of), key, grade, min_sessions)
+
+
+def board(stats: DataFrame, key: str, grade: str, min_sessions: int | None, period: str = "") -> DataFrame:
+    """Ranking of the keys in ``stats`` over all time, or with ``period`` "_30d" of those with recent sessions."""
+    rows = stats.select(key, F.col(f"mean_{grade}{period}").alias("mean"), F.col(f"sessions{period}").alias("sessions")) \
+        .where(F.col("sessions") >= (1 if min_sessions is None else min_sessions))
     # Titles that no rule matches are courses too, so courses grow with the answers; instructors don't.
     number = sorted_positions if key == "course" else rank_rows
-    ranked = number(stats.select(key, F.col(f"mean_{grade}").alias("mean"), "sessions"),
-                    [F.col("mean").desc(), F.col(key).asc()], name="rank")
+    ranked = number(rows, [F.col("mean").desc(), F.col(key).asc()], name="rank")
     return ranked.select("rank", key, "mean", "sessions")
 
 
@@ -105,16 +137,17 @@ def leaderboards(df: DataFrame, roles=None, min_sessions: int = INSTRUCTOR_MIN_S
     if min_sessions is None or min_sessions < 1:
         min_sessions = INSTRUCTOR_MIN_SESSIONS
     src = filter_roles(df, roles)
+    by_instructor, by_course = stats_by_grain(src, [["instructor"], ["course"]], ["instructor_grade", "content_grade"], as_of)
     boards = [
-        ("instructor", leaderboard(src, "instructor", "instructor_grade", min_sessions, as_of)),
-        ("instructor_30d", leaderboard(src, "instructor", "instructor_grade", None, as_of, RECENT_DAYS)),
-        ("course", leaderboard(src, "course", "content_grade", min_sessions, as_of)),
-        ("course_30d", leaderboard(src, "course", "content_grade", None, as_of, RECENT_DAYS)),
+        ("instructor", board(by_instructor, "instructor", "instructor_grade", min_sessions)),
+        ("instructor_30d", board(by_instructor, "instructor", "instructor_grade", None, "_30d")),
+        ("course", board(by_course, "course", "content_grade", min_sessions)),
+        ("course_30d", board(by_course, "course", "content_grade", None, "_30d")),
     ]
     out = None
-    for board, b in boards:
+    for name, b in boards:
         key = b.columns[1]
-        part = b.select(F.lit(board).alias("board"), "rank", F.col(key).alias("name"), "mean", "sessions")
+        part = b.select(F.lit(name).alias("board"), "rank", F.col(key).alias("name"), "mean", "sessions")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -128,10 +161,12 @@ def pair_means(df: DataFrame, key: str, other: str, grade: str, as_of=DEFAULT_AS
                recent_days: int | None = None) -> DataFrame:
     """Per (key, other): rounded mean of ``grade`` and sessions, with position within key."""
     src = recent_only(df, as_of, recent_days) if recent_days else df
-    stats = entity_stats(src, [key, other], [grade], as_of)
-    ranked = rank_rows(stats.select(key, other, F.col(f"mean_{grade}").alias("mean"), "sessions"),
-                       [F.col("mean").desc(), F.col(other).asc()], group=[key])
-    return ranked
+    return rank_pairs(entity_stats(src, [key, other], [grade], as_of), key, other, grade)
+
+
+def rank_pairs(stats: DataFrame, key: str, other: str, grade: str) -> DataFrame:
+    return rank_rows(stats.select(key, other, F.col(f"mean_{grade}").alias("mean"), "sessions"),
+                     [F.col("mean").desc(), F.col(other).asc()], group=[key])
 
 
 def courses_by_instructor(df, as_of=DEFAULT_AS_OF):
@@ -198,27 +233,28 @@ def eligible_courses(df, min_sessions=COURSE_MIN_SESSIONS):
 
 def instructor_profiles(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per instructor: sessions, means and ranks for both periods, best and worst course."""
-    stats = entity_stats(df, ["instructor"], ["instructor_grade"], as_of).select(
-        "instructor", "sessions", F.col("mean_instructor_grade").alias("mean"),
-        "sessions_30d", F.col("mean_instructor_grade_30d").alias("mean_30d"))
-    role = df.groupBy("instructor").agg(F.min("role").alias("role"))
-    rank = instructor_leaderboard(df, INSTRUCTOR_MIN_SESSIONS, as_of).select("instructor", "rank")
-    rank30 = instructor_leaderboard_30d(df, as_of).select("instructor", F.col("rank").alias("rank_30d"))
-    bw = instructor_best_worst_course(df, as_of).select("instructor", "best_course", "worst_course")
-    out = stats.join(role, "instructor").join(rank, "instructor", "left").join(rank30, "instructor", "left") \
-        .join(bw, "instructor", "left")
+    grade = "instructor_grade"
+    stats, pairs = stats_by_grain(df, [["instructor"], ["instructor", "course"]], [grade], as_of, smallest=["role"])
+    rank = board(stats, "instructor", grade, INSTRUCTOR_MIN_SESSIONS).select("instructor", "rank")
+    rank30 = board(stats, "instructor", grade, None, "_30d").select("instructor", F.col("rank").alias("rank_30d"))
+    bw = best_and_worst(rank_pairs(pairs, "instructor", "course", grade), "instructor", "course", "best_course", "worst_course") \
+        .select("instructor", "best_course", "worst_course")
+    out = stats.withColumnsRenamed({f"mean_{grade}": "mean", f"mean_{grade}_30d": "mean_30d"}) \
+        .join(rank, "instructor", "left").join(rank30, "instructor", "left").join(bw, "instructor", "left")
     return out.select("instructor", "role", "sessions", "mean", "rank", "sessions_30d", "mean_30d", "rank_30d",
                       "best_course", "worst_course")
 
 
 def course_profiles(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    stats = entity_stats(df, ["course"], ["content_grade"], as_of).select(
-        "course", "sessions", "responses", F.col("mean_content_grade").alias("mean"),
-        "sessions_30d", "responses_30d", F.col("mean_content_grade_30d").alias("mean_30d"))
-    rank = course_leaderboard(df, COURSE_MIN_SESSIONS, as_of).select("course", "rank")
-    rank30 = course_leaderboard_30d(df, as_of).select("course", F.col("rank").alias("rank_30d"))
-    best = course_best_worst_instructor(df, as_of).select("course", "best_instructor")
-    out = stats.join(rank, "course", "left").join(rank30, "course", "left").join(best, "course", "left")
+    """One row per course: sessions, responses, means and ranks for both periods, and the best instructor."""
+    grade = "content_grade"
+    stats, pairs = stats_by_grain(df, [["course"], ["course", "instructor"]], [grade, "instructor_grade"], as_of)
+    rank = board(stats, "course", grade, COURSE_MIN_SESSIONS).select("course", "rank")
+    rank30 = board(stats, "course", grade, None, "_30d").select("course", F.col("rank").alias("rank_30d"))
+    best = best_and_worst(rank_pairs(pairs, "course", "instructor", "instructor_grade"), "course", "instructor",
+                          "best_instructor", "worst_instructor").select("course", "best_instructor")
+    out = stats.withColumnsRenamed({f"mean_{grade}": "mean", f"mean_{grade}_30d": "mean_30d"}) \
+        .join(rank, "course", "left").join(rank30, "course", "left").join(best, "course", "left")
     return out.select("course", "sessions", "responses", "mean", "rank", "sessions_30d", "responses_30d",
                       "mean_30d", "rank_30d", "best_instructor")
 

@@ -16,12 +16,12 @@ def department_scores(spark: SparkSession, root: str) -> DataFrame:
     return catalog.department_scores(catalog.course_catalog(clean(spark, root), rules(spark, root)))
 
 
-def track_level_means(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.track_level_means(clean(spark, root))
+def track_level_means(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return catalog.track_level_means(clean(spark, root, lang), **options)
 
 
-def track_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.track_scorecard(clean(spark, root))
+def track_scorecard(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return catalog.track_scorecard(clean(spark, root, lang), **options)
 
 
 def track_level_mean(spark: SparkSession, root: str, track: str = "TECHFORALL", level: str | None = "0") -> DataFrame:

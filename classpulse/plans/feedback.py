@@ -1,7 +1,8 @@
 """Feedback jobs over the landed survey tables under a data root.
 
-Each function takes ``(spark, root)`` and returns a DataFrame; parameters
-keep their documented defaults.
+Each function takes ``(spark, root)`` and returns a DataFrame. ``lang``
+keeps one language (FR or EN); ``options`` are the operator's own parameters,
+such as ``as_of``, ``roles`` or ``min_sessions``.
 """
 
 from __future__ import annotations
@@ -55,88 +56,88 @@ def clean_responses(spark: SparkSession, root: str) -> DataFrame:
     return clean(spark, root)
 
 
-def instructor_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_leaderboard(clean(spark, root))
+def instructor_leaderboard(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_leaderboard(clean(spark, root, lang), **options)
 
 
-def instructor_leaderboard_30d(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_leaderboard_30d(clean(spark, root))
+def instructor_leaderboard_30d(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_leaderboard_30d(clean(spark, root, lang), **options)
 
 
-def course_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.course_leaderboard(clean(spark, root))
+def course_leaderboard(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.course_leaderboard(clean(spark, root, lang), **options)
 
 
-def course_leaderboard_30d(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.course_leaderboard_30d(clean(spark, root))
+def course_leaderboard_30d(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.course_leaderboard_30d(clean(spark, root, lang), **options)
 
 
-def leaderboards(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.leaderboards(clean(spark, root))
+def leaderboards(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.leaderboards(clean(spark, root, lang), **options)
 
 
-def distinct_roles(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.distinct_roles(clean(spark, root))
+def distinct_roles(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.distinct_roles(clean(spark, root, lang), **options)
 
 
-def courses_by_instructor(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.courses_by_instructor(clean(spark, root))
+def courses_by_instructor(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.courses_by_instructor(clean(spark, root, lang), **options)
 
 
-def instructor_best_worst_course(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_best_worst_course(clean(spark, root))
+def instructor_best_worst_course(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_best_worst_course(clean(spark, root, lang), **options)
 
 
-def instructors_by_course(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructors_by_course(clean(spark, root))
+def instructors_by_course(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructors_by_course(clean(spark, root, lang), **options)
 
 
-def course_best_worst_instructor(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.course_best_worst_instructor(clean(spark, root))
+def course_best_worst_instructor(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.course_best_worst_instructor(clean(spark, root, lang), **options)
 
 
-def instructor_recent_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_recent_sessions(clean(spark, root))
+def instructor_recent_sessions(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_recent_sessions(clean(spark, root, lang), **options)
 
 
-def instructor_recent_feedback(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_recent_feedback(clean(spark, root))
+def instructor_recent_feedback(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_recent_feedback(clean(spark, root, lang), **options)
 
 
-def eligible_instructors(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.eligible_instructors(clean(spark, root))
+def eligible_instructors(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.eligible_instructors(clean(spark, root, lang), **options)
 
 
-def eligible_courses(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.eligible_courses(clean(spark, root))
+def eligible_courses(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.eligible_courses(clean(spark, root, lang), **options)
 
 
-def instructor_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_profiles(clean(spark, root))
+def instructor_profiles(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_profiles(clean(spark, root, lang), **options)
 
 
-def course_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.course_profiles(clean(spark, root))
+def course_profiles(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.course_profiles(clean(spark, root, lang), **options)
 
 
-def instructor_directory(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_directory(clean(spark, root))
+def instructor_directory(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_directory(clean(spark, root, lang), **options)
 
 
-def instructor_course_grades(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.instructor_course_grades(clean(spark, root))
+def instructor_course_grades(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.instructor_course_grades(clean(spark, root, lang), **options)
 
 
-def cohort_feedback(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.cohort_feedback(clean(spark, root))
+def cohort_feedback(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.cohort_feedback(clean(spark, root, lang), **options)
 
 
-def role_scores(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.role_scores(clean(spark, root))
+def role_scores(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.role_scores(clean(spark, root, lang), **options)
 
 
-def session_scores(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.session_scores(clean(spark, root))
+def session_scores(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.session_scores(clean(spark, root, lang), **options)
 
 
 def instructor_response_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -149,12 +150,12 @@ def instructor_adjusted_scores(spark: SparkSession, root: str, penalty: float =
     return adjusted_scores.instructor_adjusted_scores(clean(spark, root), penalty)
 
 
-def grade_band_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.grade_band_counts(clean(spark, root))
+def grade_band_counts(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.grade_band_counts(clean(spark, root, lang), **options)
 
 
-def approx_instructor_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.approx_instructor_sessions(clean(spark, root))
+def approx_instructor_sessions(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return ratings.approx_instructor_sessions(clean(spark, root, lang), **options)
 
 
 def low_grade_comment_classifier(spark: SparkSession, root: str) -> DataFrame:

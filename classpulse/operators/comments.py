@@ -18,6 +18,8 @@ from classpulse.operators.sequence import bucketed_positions, rank_rows, sorted_
 
 NEGATIVE_GRADE = 3
 MIN_WORDS = 3
+# A word of a phrase: letters with their marks, and digits; anything else separates words.
+PHRASE_WORD = r"[\p{L}\p{M}\p{Nd}]+"
 BASE_URL = "https://lms.example.org"
 RECORD_FIELDS = ["meeting_id", "started_at", "instructor", "comment", "user_name", "user_id", "content_grade"]
 LISTING_COLUMNS = ["user_id", "user_name", "instructor", "meeting_id", "started_at", "content_grade", "comment",
@@ -178,3 +180,22 @@ def comment_language_mix(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         F.avg(words).alias("mean_words"))
     return agg.select("course", "language", "responses", "commented",
                       (F.col("commented") / F.col("responses")).alias("commented_share"), "mean_words")
+
+
+def complaint_phrases(df: DataFrame, threshold: float = NEGATIVE_GRADE) -> DataFrame:
+    """Words and word pairs of each course's low-graded comments, with how typical they are of low grades.
+
+    A response counts once for a phrase however often it repeats it. ``lift``
+    compares the phrase's share of the low responses with its share of the
+    others, each with one response more for and against, so that rare phrases
+    stay near 1. Comments without a word take no part.
+    """
+    words = F.regexp_extract_all(F.lower(F.col("comment")), F.lit(PHRASE_WORD), F.lit(0))
+    worded = df.select("course", (F.col("content_grade") <= threshold).alias("is_low"), words.alias("words")).where(F.size("words") > 0)
+    pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    phrases = worded.select("course", "is_low", F.explode(F.array_distinct(F.concat("words", pairs))).alias("phrase"))
+    counts = [F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("other")]
+    totals = worded.groupBy("course").agg(*[c.alias(name) for c, name in zip(counts, ["all_low", "all_other"])])
+    found = phrases.groupBy("course", "phrase").agg(*counts).where(F.col("low") > 0)
+    lift = ((F.col("low") + 1) / (F.col("all_low") + 2)) / ((F.col("other") + 1) / (F.col("all_other") + 2))
+    return found.join(totals, "course").select("course", "phrase", "low", "other", lift.alias("lift"))

@@ -357,3 +357,24 @@ def instructor_response_rate(attendance: DataFrame, lines: DataFrame, sessions:
     return named.join(totals, "instructor", "left").select(
         "meeting_id", "instructor", "attending", "answered", (F.col("answered") / F.col("attending")).alias("response_rate"),
         "instructor_rate")
+
+
+def instructor_spellings(df: DataFrame, aliases: list[tuple[str, str]]) -> DataFrame:
+    """Instructors with the person they probably are, and the spelling that the others should merge into.
+
+    Two texts are one person if they are equal once lower-cased, stripped and
+    rewritten by the domain ``aliases``. Of a person's spellings the one with
+    most responses stays, of equals the first in code-point order.
+    """
+    person = strip_ws(F.lower(F.col("instructor")))
+    for old, new in aliases:
+        person = F.replace(person, F.lower(F.lit(old)), F.lower(F.lit(new)))
+    per_session = df.groupBy("instructor", "meeting_id").agg(F.count(F.lit(1)).alias("n"), F.sum("instructor_grade").alias("s"))
+    spelled = per_session.groupBy("instructor").agg(F.sum("n").alias("responses")).withColumn("person", person)
+    merged = spelled.groupBy("person").agg(
+        F.min_by("instructor", F.struct(-F.col("responses"), F.col("instructor"))).alias("merged_into"),
+        F.count(F.lit(1)).alias("spellings"))
+    people = per_session.groupBy(person.alias("person"), "meeting_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")) \
+        .groupBy("person").agg(F.count(F.lit(1)).alias("person_sessions"), round2(F.sum("s") / F.sum("n")).alias("person_mean"))
+    return spelled.join(merged, "person").join(people, "person").select(
+        "instructor", "person", "merged_into", "responses", "spellings", "person_sessions", "person_mean")

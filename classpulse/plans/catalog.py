@@ -8,12 +8,12 @@ from classpulse.operators import catalog
 from classpulse.plans.common import clean, rules
 
 
-def course_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.course_catalog(clean(spark, root), rules(spark, root))
+def course_catalog(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
+    return catalog.course_catalog(clean(spark, root, lang), rules(spark, root))
 
 
-def department_scores(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.department_scores(catalog.course_catalog(clean(spark, root), rules(spark, root)))
+def department_scores(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
+    return catalog.department_scores(course_catalog(spark, root, lang))
 
 
 def track_level_means(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:

@@ -45,3 +45,7 @@ def course_comments(spark: SparkSession, root: str, lang: str = "ALL", **options
 
 def comment_language_mix(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
     return comments.comment_language_mix(clean(spark, root, lang), **options)
+
+
+def complaint_phrases(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
+    return comments.complaint_phrases(clean(spark, root, lang), **options)

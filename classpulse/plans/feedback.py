@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.operators import adjusted_scores, ingest, ratings
+from classpulse.operators import adjusted_scores, ingest, ratings, rule_coverage as coverage
 from classpulse.plans.common import clean, responses, rule_book, rules, survey_lines
 from classpulse.sources.response_table import stored_responses, write_responses
 from classpulse.sources.survey_csv import read_answer_lines
@@ -150,6 +150,16 @@ def instructor_adjusted_scores(spark: SparkSession, root: str, penalty: float =
     return adjusted_scores.instructor_adjusted_scores(clean(spark, root), penalty)
 
 
+def instructor_spellings(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
+    """Instructors whom the boards count as several people because their address is spelled differently."""
+    return ratings.instructor_spellings(clean(spark, root, lang), rule_book(spark, root).aliases)
+
+
+def rule_coverage(spark: SparkSession, root: str, lang: str = "ALL") -> DataFrame:
+    """What each course and role rule decides and what earlier rules take from it, so that rule files can be mended."""
+    return coverage.rule_coverage(clean(spark, root, lang), rules(spark, root))
+
+
 def grade_band_counts(spark: SparkSession, root: str, lang: str = "ALL", **options) -> DataFrame:
     return ratings.grade_band_counts(clean(spark, root, lang), **options)
 

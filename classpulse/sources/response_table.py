@@ -47,7 +47,7 @@ def read_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(text)
 
 
-def _publish(spark: SparkSession, path: str, manifest: dict) -> None:
+def publish_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
     """Add a manifest in one step; another writer that came first with the same version is an error."""
     name = f"{manifest['version']:012d}.json"
     fs, draft = _file_system(spark, f"{path}/{_MANIFESTS}/.{uuid.uuid4().hex}")
@@ -85,14 +85,14 @@ def write_responses(responses: DataFrame, path: str, refreshed_at: dt.datetime |
     parts = [name for name in _entries(spark, f"{path}/{folder}") if name.startswith("part=")]
     if not parts and keep_if_empty:
         if source:
-            _publish(spark, path, before | {"version": before["version"] + 1, "source": source})
+            publish_manifest(spark, path, before | {"version": before["version"] + 1, "source": source})
         return False
     found = {}
     for part in parts:
         family = spark.read.schema(STORED_SCHEMA).parquet(f"{path}/{folder}/{part}").select("family").first()[0]
         found[family] = {"folder": f"{folder}/{part}", "refreshed_at": stamp.isoformat(" ")}
     kept = {family: entry for family, entry in before["families"].items() if family not in (supplied or [])}
-    _publish(spark, path, {"version": before["version"] + 1, "families": kept | found, "source": source})
+    publish_manifest(spark, path, {"version": before["version"] + 1, "families": kept | found, "source": source})
     return True
 
 

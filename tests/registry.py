@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["feedback", "walls", "comments", "catalog", "digests", "calibration"]
+MODULES = ["feedback", "walls", "comments", "catalog", "digests", "calibration", "pages"]
 
 
 def plan(name: str):

@@ -43,3 +43,10 @@ def test_ingest_shuffles_the_lines_once(spark):
     text = built._jdf.queryExecution().executedPlan().toString()
     keyed = [line for line in text.split("\n") if "Exchange hashpartitioning(family" in line]
     assert len(keyed) == 1
+
+
+@pytest.mark.parametrize("name", ["leaderboards", "instructor_profiles", "course_profiles"])
+def test_boards_and_profiles_read_the_responses_once(spark, name):
+    """What ranks and joins reads the stored sums, never the responses again."""
+    files = plan(name)(spark, data_root("sf0.001")).inputFiles()
+    assert files and all("/steps/ratings-" in f or "/steps/sorted-" in f for f in files)

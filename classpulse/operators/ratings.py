@@ -328,17 +328,17 @@ def grade_band_counts(df: DataFrame) -> DataFrame:
         "instructor", "band", "responses", (F.col("responses") / F.col("total")).alias("share"))
 
 
-def approx_instructor_sessions(df: DataFrame, as_of=DEFAULT_AS_OF, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct sessions per instructor, all time and recent.
+def approx_instructor_sessions(df: DataFrame, as_of=DEFAULT_AS_OF, size: int = 13) -> DataFrame:
+    """HyperLogLog estimates of distinct sessions per instructor, all time and recent.
 
-    Sketches merge map-side, so this stays one shuffle of small sketches
-    whatever the history size; an instructor without recent responses gets 0.
+    Sketches have up to 2 ** ``size`` places and merge map-side. That of an
+    instructor with few sessions lists them, so it takes a few bytes and not
+    all places. An instructor without recent responses gets 0.
     """
     recent = since(F.col("started_at"), as_of, RECENT_DAYS)
+    sketch = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(size))), F.lit(0))
     return df.groupBy("instructor").agg(
-        F.approx_count_distinct("meeting_id", rsd).alias("sessions"),
-        F.approx_count_distinct(F.when(recent, F.col("meeting_id")), rsd).alias("sessions_30d"),
-    )
+        sketch(F.col("meeting_id")).alias("sessions"), sketch(F.when(recent, F.col("meeting_id"))).alias("sessions_30d"))
 
 
 def instructor_response_rate(attendance: DataFrame, lines: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from classpulse.operators.ratings import approx_instructor_sessions
 from table_checks import data_root
 from registry import plan
 
@@ -45,3 +46,12 @@ def test_approx_quantiles_rank_bounds(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, t in enumerate(ts) if t == got[mid][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_sketches_of_few_sessions_are_small(spark):
+    """Made-up sessions: 2000 instructors with two each, whose sketches must not take all their places."""
+    df = spark.range(4000).select(F.concat(F.lit("i"), F.col("id") % 2000).alias("instructor"), F.col("id").alias("meeting_id"),
+                                  F.lit("2024-06-20 10:00:00").cast("timestamp_ntz").alias("started_at"))
+    found = approx_instructor_sessions(df)
+    assert {tuple(r)[1:] for r in found.collect()} == {(2, 2)}
+    assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()

@@ -48,3 +48,12 @@ def test_responses_are_built_once_for_all_jobs(spark):
     common._BOOKS.clear()  # As in a new application.
     assert common.clean(spark, root).count() and common.responses(spark, root).count()
     assert common.current_table(spark, root) == path and read_manifest(spark, path)["version"] == version
+
+
+def test_export_records_are_not_shuffled(spark, tmp_path):
+    """A made-up export file."""
+    folder = tmp_path / "main" / "fr"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(",".join(EXPORT_COLUMNS) + "\n" + ",".join("7" for _ in EXPORT_COLUMNS) + "\n")
+    lines = read_answer_lines(spark, str(tmp_path))
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString() and lines.count() == 1

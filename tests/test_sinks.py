@@ -49,7 +49,7 @@ def test_readers_see_whole_versions(spark):
     assert sorted(r["user_id"] for r in before.collect()) == [1, 2]
     assert [r["user_id"] for r in sinks.read_responses(spark, path).collect()] == [3]
     with pytest.raises(RuntimeError):
-        response_table._publish(spark, path, manifest | {"version": 2})
+        response_table.publish_manifest(spark, path, manifest | {"version": 2})
 
 
 def test_supplied_families_without_rows_become_empty(spark):

@@ -15,10 +15,12 @@ from classpulse.sources.tables import read_table
 SHINGLE, SIMILARITY = 5, 0.8
 #: A pair of similarity 0.8 shares at least one of the bands with probability 0.99995.
 BANDS, BAND_ROWS = 25, 5
-#: Buckets up to this size are compared in full, larger ones by way of centres.
+#: Buckets up to this size are compared in full at once, larger ones by way of centres first.
 SMALL_BUCKET = 16
 #: Further places of the signature that split a large bucket into parts.
 PART_ROWS = 6
+#: Bins of a text's profile. More bins rule out more pairs without a look at their texts.
+BINS = 512
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,6 +80,29 @@ def similarity(left: Texts, right: Texts) -> np.ndarray:
     return np.bincount(own, share, len(left))
 
 
+def profiles(texts: Texts) -> np.ndarray:
+    """Share of each text's shingles that falls into each of BINS bins by hash."""
+    keys, rows, weight = shingles(texts)
+    counts = np.bincount(rows * BINS + (keys % np.uint64(BINS)).astype(np.int64), weight, len(texts) * BINS).reshape(-1, BINS)
+    return (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def may_be_similar(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Rows of ``others`` whose texts can reach SIMILARITY with that of ``one``, judged by their profiles.
+
+    Shingles that share a bin can only raise the similarity of two texts, so
+    no similar text is left out. The common share of two profiles is an upper
+    bound; so is the sum below, which is closer and takes longer.
+    """
+    least = SIMILARITY - 1e-4
+    at = np.flatnonzero(np.minimum(one, others).sum(axis=1) >= least)
+    own = others[at]
+    larger = np.where(one >= own, one, 0).sum(axis=1, keepdims=True)
+    smaller = np.where(one < own, own, 0).sum(axis=1, keepdims=True)
+    bound = (one * own / np.maximum(larger * own + smaller * one, np.float32(1e-30))).sum(axis=1)
+    return at[bound >= least]
+
+
 def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per distinct text: its key ``form`` and its ``bands`` (null without words).
 
@@ -126,7 +151,7 @@ def _placed(members: DataFrame) -> DataFrame:
 
 
 def _pairs(placed: DataFrame) -> DataFrame:
-    """Pairs to compare: all pairs of a small bucket, and every member of a larger one with its centre.
+    """Pairs to compare first: all pairs of a small bucket, and every member of a larger one with its centre.
 
     Their number grows with the members of a bucket, not with its square.
     """
@@ -152,19 +177,56 @@ def _compared(pairs: DataFrame, own: DataFrame) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a binary, b binary, near double")
 
 
-def similar_texts(forms: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """Links ``a``-``b`` between distinct texts that connect the near duplicates.
+def _near(pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """The pairs whose texts are near duplicates."""
+    return stored(_compared(stored(pairs, "pairs"), own), "compared").filter(F.col("near") >= SIMILARITY - 1e-9).select("a", "b")
 
-    Texts that share a bucket are compared in full where it is small. In a
-    larger one each text meets a centre of the whole bucket and one of its part
-    of it, for every band that it shares.
+
+def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts of the large buckets that hold more than one class, with their class ``root`` and the bucket's size ``n``."""
+    large = members.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > SMALL_BUCKET)
+    known = stored(members.join(large, "bucket").join(classes, "form", "left")
+                   .select("bucket", "n", "form", F.coalesce("root", "form").alias("root")), "large-buckets")
+    several = known.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("several")).filter("several")
+    return known.join(several, "bucket", "left_semi")
+
+
+def _left_pairs(mixed: DataFrame, own: DataFrame) -> DataFrame:
+    """Every pair of texts of different classes in one bucket, but for those whose profiles rule them out.
+
+    A bucket is dealt into blocks, and each task holds two blocks of it, so
+    no task ever has a whole large bucket.
     """
-    banded = forms.filter("bands is not null").select("form", F.explode("bands").alias("band")).select("form", "band.*")
-    members = stored(banded.join(banded.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket", "left_semi"), "buckets")
-    own = docs.select(form_of(text).alias("form"), F.col(text).alias("text")) \
-        .join(members.select("form").distinct().hint("merge"), "form", "left_semi").dropDuplicates(["form"])
-    tested = stored(_compared(stored(_pairs(stored(_placed(members), "placed")), "pairs"), stored(own, "compared-texts")), "compared")
-    return tested.filter(F.col("near") >= SIMILARITY - 1e-9).select("a", "b")
+
+    def profile(batches):
+        for batch in batches:
+            for start, texts in Texts.chunks(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array([x.tobytes() for x in profiles(texts)], pa.binary())],
+                                                 ["form", "profile"])
+
+    def pairs(group: pa.Table) -> pa.Table:
+        group = group.sort_by("root")
+        root = group["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        block, first, second = (group[c].to_numpy() for c in ("block", "first", "second"))
+        shares = np.frombuffer(b"".join(group["profile"].to_pylist()), np.float32).reshape(-1, BINS)
+        left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        others, found = shares[right], [(left[:0], left[:0])]
+        starts, ends = (np.searchsorted(root[right], root[left], side) for side in ("left", "right"))
+        for k, start, end in zip(left.tolist(), starts.tolist(), ends.tolist()):
+            # Within one block, a pair is met from the side of its smaller class only.
+            for low, high in [(end, len(right))] if first[0] == second[0] else [(0, start), (end, len(right))]:
+                at = right[low:high][may_be_similar(shares[k], others[low:high])]
+                found.append((np.full(len(at), k), at))
+        a, b = map(np.concatenate, zip(*found))
+        return pa.table({"a": group["form"].take(pa.array(a)), "b": group["form"].take(pa.array(b))})
+
+    texts = own.join(mixed.select("form").distinct(), "form", "left_semi").select("form", "text")
+    blocks = F.ceil(F.greatest(F.sqrt("n") / 16, F.col("n") / 4096))
+    dealt = mixed.join(texts.mapInArrow(profile, "form binary, profile binary"), "form") \
+        .withColumn("block", F.pmod(F.xxhash64("form"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+        .select("bucket", "form", "root", "profile", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    found = dealt.groupBy("bucket", "first", "second").applyInArrow(pairs, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -188,9 +250,28 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Class ``root`` of every distinct text ``form`` that has a near duplicate other than itself."""
+    """Class ``root`` of every distinct text ``form`` that has a near duplicate other than itself.
+
+    Texts that share a bucket are compared in full where it is small. In a
+    larger one each text first meets a centre of the whole bucket and one of
+    its part of it, which joins most of them. Then all pairs that are still in
+    different classes are compared, unless their profiles show that they
+    can't be similar.
+    """
     forms = stored(distinct_texts(docs, text), "distinct-texts")
-    return components(similar_texts(forms, docs, text))
+    banded = forms.filter("bands is not null").select("form", F.explode("bands").alias("band")).select("form", "band.*")
+    members = stored(banded.join(banded.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket", "left_semi"), "buckets")
+    own = stored(docs.select(form_of(text).alias("form"), F.col(text).alias("text"))
+                 .join(members.select("form").distinct().hint("merge"), "form", "left_semi").dropDuplicates(["form"]), "compared-texts")
+    classes = stored(components(_near(_pairs(stored(_placed(members), "placed")), own)), "classes")
+    mixed = stored(_mixed(members, classes), "mixed-buckets")
+    if mixed.isEmpty():
+        return classes
+    root_of = lambda side: classes.select(F.col("form").alias(side), F.col("root").alias(f"{side}_root"))
+    links = _near(_left_pairs(mixed, own), own).join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+    merged = stored(components(links.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))), "merged-classes")
+    moved = classes.join(merged.select(F.col("form").alias("root"), F.col("root").alias("new_root")), "root", "left")
+    return moved.select("form", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

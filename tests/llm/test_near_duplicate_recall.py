@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from classpulse.llm import near_duplicates
 from classpulse.llm.texts import Texts
@@ -53,6 +54,27 @@ def test_linked_texts_share_a_class(spark, shape):
         assert {k for k, c in got.items() if c == one} <= seen
 
 
+def test_no_link_inside_a_large_bucket_is_lost(spark, monkeypatch):
+    """Forty unrelated pairs of near duplicates in one bucket: its centre is similar to one of the texts only."""
+    one = F.struct(F.lit(1).cast("long").alias("bucket"), F.lit(1).cast("long").alias("part"))
+    monkeypatch.setattr(near_duplicates, "distinct_texts",
+                        lambda docs, text: docs.select(near_duplicates.form_of(text).alias("form"), F.array(one).alias("bands")))
+    texts = [" ".join(f"t{k // 2}w{n}" for n in range(100 + k % 2)) for k in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: k - k % 2 for k in range(80)}
+
+
+def test_profiles_rule_out_no_similar_texts():
+    pick = random.Random(11)
+    first = [f"w{pick.randrange(60)}" for _ in range(400)]
+    texts = [" ".join(first[k:k + pick.randint(5, 300)] * pick.randint(1, 3)) for k in range(0, 100, 2) for _ in range(4)]
+    shares = near_duplicates.profiles(Texts.of(texts))
+    for k, one in enumerate(texts):
+        near = np.flatnonzero(near_duplicates.similarity(Texts.of([one] * len(texts)), Texts.of(texts)) >= 0.8)
+        assert set(near.tolist()) <= set(near_duplicates.may_be_similar(shares[k], shares).tolist())
+
+
 def test_comparisons_grow_with_the_members_of_a_bucket(spark):
     counts = []
     for copies in (200, 800):

@@ -13,3 +13,11 @@ def test_lines_are_not_sorted_before_their_shuffle(spark):
     plan = build_responses(lines, book, [])._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("REPARTITION_BY_COL"):]
     assert "min_by" in plan and "min_by" not in below.split("Scan")[0]
+
+
+def test_responses_are_not_shuffled_again_for_their_course_and_role(spark):
+    """With any number of titles and addresses, the lines' own shuffle is the only one."""
+    lines = spark.createDataFrame([], SURVEY_ANSWERS)
+    book = RuleBook({"g": "instructor_grade"}, [("intro", "Intro")], [("coach", "Coach")], [])
+    plan = build_responses(lines, book, [])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
